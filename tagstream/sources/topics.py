@@ -93,20 +93,22 @@ def first_arrival_key() -> Column:
 # independent check: one row per message whose value is a JSON object.
 ENRICHED_POSTS_SQL = r"""
 WITH msg AS (
-  SELECT "partition", "offset", "timestamp", key, decode(value) AS v FROM enriched_topic
+  SELECT "partition", "offset", "timestamp", key,
+         CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
+  FROM enriched_topic
 ), posts AS (
   SELECT "partition", "offset", "timestamp",
-    json_extract_string(v, '$.id') AS id,
-    json_extract_string(v, '$.content') AS content,
-    json_extract_string(v, '$.sendTime') AS sendTime,
-    json_extract_string(v, '$.sendTimePersian') AS sendTimePersian,
-    json_extract_string(v, '$.senderName') AS senderName,
-    json_extract_string(v, '$.senderUsername') AS senderUsername,
-    json_extract_string(v, '$.type') AS type,
-    CASE WHEN json_type(v, '$.hashtags') = 'ARRAY'
-         THEN json_extract_string(v, '$.hashtags[*]') END AS hashtags
+    json_extract_string(j, '$.id') AS id,
+    json_extract_string(j, '$.content') AS content,
+    json_extract_string(j, '$.sendTime') AS sendTime,
+    json_extract_string(j, '$.sendTimePersian') AS sendTimePersian,
+    json_extract_string(j, '$.senderName') AS senderName,
+    json_extract_string(j, '$.senderUsername') AS senderUsername,
+    json_extract_string(j, '$.type') AS type,
+    CASE WHEN json_type(j, '$.hashtags') = 'ARRAY'
+         THEN json_extract_string(j, '$.hashtags[*]') END AS hashtags
   FROM msg
-  WHERE CASE WHEN json_valid(v) THEN json_type(v::JSON) = 'OBJECT' ELSE false END
+  WHERE json_type(j) = 'OBJECT'
 ), timed AS (
   SELECT *,
     CASE WHEN regexp_full_match(sendTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})')
