@@ -58,3 +58,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (possibly distributed) file system."""
+    return _file_status(spark, path) is not None
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
