@@ -2,10 +2,23 @@
 
 Each table is one Parquet dataset ``<base_dir>/<name>.parquet``.  Reads are
 lazy, so Catalyst prunes columns and pushes filters into the scan.
+
+A scan is as parallel as its files and row groups.  Landed tables that are
+a single small file would leave all per-row work (JSON decoding, regular
+expressions) to one task, so a scan with fewer partitions than the session's
+default parallelism is spread round-robin across it and cached (memory,
+then disk).  The cache is what keeps the spread effective: without it the
+optimizer pushes the decoding filters below the exchange, back into the
+single scan task.  Its size is bounded by construction (fewer partitions
+than the parallelism, each at most ``spark.sql.files.maxPartitionBytes``),
+and a lost executor's blocks are recomputed from the scan.  Large inputs
+already scan in many partitions and are left as they are: no shuffle, no
+cache.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 ENRICHED_TOPIC = "enriched_topic"
@@ -20,5 +33,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(base_dir, name)))
