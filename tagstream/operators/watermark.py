@@ -36,7 +36,7 @@ def _running_max_exclusive(time_col: str):
         carried = None
         for pdf in batches:
             micros = pdf[time_col].astype("float64")
-            running = micros.cummax()
+            running = micros.cummax().ffill()
             before = running.shift(1)
             if carried is not None:
                 before = before.fillna(carried).clip(lower=carried)
