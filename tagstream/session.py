@@ -7,6 +7,7 @@ inside it so that every executor and a restarted driver can see them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +36,18 @@ def build_session(app_name: str = "tagstream", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: work folders on a machine-local
-    temporary path would not survive the loss of that machine.
+    On a cluster it must be set: work folders on a machine-local temporary
+    path would not survive the loss of that machine.  A local-mode session
+    runs on one machine, so there an unset folder falls back to a fresh
+    temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tagstream-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")

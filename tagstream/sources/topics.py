@@ -117,3 +117,13 @@ WITH msg AS (
   FROM posts
 )
 """
+
+
+def to_topic_messages(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Records as keyed topic messages: key = UTF-8 id, value = JSON of ``fields``.
+
+    Null fields are written as JSON null, so consumers see every key.
+    """
+    value = F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
+    return records.select(F.col("id").cast("binary").alias("key"),
+                          value.cast("binary").alias("value"))
