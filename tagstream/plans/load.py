@@ -139,3 +139,14 @@ def backfill_posts_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows a backfill from the landed pages appends to the posts table."""
     rows = backfill_rows(read_table(spark, base_dir, FEED_PAGES))
     return new_posts(rows, read_table(spark, base_dir, STORED_POSTS))
+
+
+def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first n archive rows by id, as the loader shows them before a load."""
+    archive = as_table_rows(read_table(spark, base_dir, ARCHIVED_POSTS))
+    return archive.orderBy(F.col("id").asc_nulls_last(), *TABLE_COLUMNS[1:]).limit(n)
+
+
+def archive_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: the number of archive rows a load reads."""
+    return read_table(spark, base_dir, ARCHIVED_POSTS).agg(F.count(F.lit(1)).alias("rows"))

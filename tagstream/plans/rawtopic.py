@@ -137,3 +137,18 @@ def raw_enriched_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return (both.select("id", side.alias("side"),
                         F.coalesce("raw_messages", "enriched_messages").alias("messages"))
             .filter(F.col("side").isNotNull()))
+
+
+def raw_topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw message decoded: key and value text, the seven fields, the payload and reason.
+
+    ``raw_data`` is the ``raw-data`` object as JSON text; ``reason`` is null
+    for records the enrich job accepts.
+    """
+    raw = _raw(spark, base_dir)
+    decoded = decode_raw(raw)
+    text = F.col("value")
+    payload = F.from_json(text, f"struct<`{RAW_DATA_KEY}`: variant>")[RAW_DATA_KEY]
+    return decoded.select("partition", "offset", "timestamp", "key", *POST_FIELDS,
+                          F.when(~F.is_variant_null(payload), F.to_json(payload))
+                          .alias("raw_data"), "reason")
