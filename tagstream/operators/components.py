@@ -39,15 +39,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offers = (links.join(labels, links["src"] == labels["node"])
                   .groupBy("dst").agg(F.min("component").alias("offer")))
         merged = (labels.join(offers, labels["node"] == offers["dst"], "left")
-                  .select("node", F.least("component", F.coalesce("offer", "component"))
+                  .select("node", F.col("component").alias("previous"),
+                          F.least("component", F.coalesce("offer", "component"))
                           .alias("component")))
         target = merged.select(F.col("node").alias("t_node"), F.col("component").alias("t_comp"))
         jumped = (merged.join(target, merged["component"] == target["t_node"], "left")
-                  .select("node", F.least("component", F.coalesce("t_comp", "component"))
+                  .select("node", "previous",
+                          F.least("component", F.coalesce("t_comp", "component"))
                           .alias("component"))
                   .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = jumped
+        changed = jumped.filter(F.col("component") != F.col("previous")).limit(1).count()
+        labels = jumped.drop("previous")
         if changed == 0:
             return labels
