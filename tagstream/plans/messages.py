@@ -156,3 +156,32 @@ def persian_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def enriched_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decodable enriched messages per non-null id."""
     return _identified(spark, base_dir).groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
+
+
+EDITED_POSTS_SQL = ENRICHED_POSTS_SQL + """
+, versions AS (
+  SELECT id, content, min("timestamp") AS first_arrival, count(*) AS copies
+  FROM posts WHERE id IS NOT NULL GROUP BY id, content
+)
+SELECT * FROM versions WHERE id IN (SELECT id FROM versions GROUP BY id HAVING count(*) > 1)
+"""
+
+REPUBLISHED_POSTS_SQL = ENRICHED_POSTS_SQL + """
+, ranked AS (
+  SELECT CAST(timezone('UTC', "timestamp") + INTERVAL 210 MINUTE AS DATE) AS arrival_day,
+         row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS n
+  FROM posts WHERE id IS NOT NULL
+)
+SELECT arrival_day, count(*) AS messages, count(*) FILTER (WHERE n > 1) AS repeats,
+       count(*) FILTER (WHERE n = 1) AS new_ids
+FROM ranked GROUP BY arrival_day
+"""
+
+PERSIAN_TIME_CHECK_SQL = ENRICHED_POSTS_SQL + """
+, checked AS (
+  SELECT "partition", "offset", id, sendTime, sendTimePersian,
+         strftime(timezone('UTC', event_time) + INTERVAL 210 MINUTE, '%H:%M') AS expected
+  FROM timed WHERE event_time IS NOT NULL AND length(sendTimePersian) >= 16
+)
+SELECT * FROM checked WHERE substr(sendTimePersian, 12, 5) <> expected
+"""

@@ -143,3 +143,32 @@ SELECT make_timestamp((ws + 12600) * 1000000) AS window_start,
        make_timestamp((ws + 3600 + 12600) * 1000000) AS window_end, hashtag, count(*) AS count
 FROM win GROUP BY ALL HAVING count(*) > 2
 """
+
+HASHTAG_WINDOW_GROWTH_SQL = _WINDOWED_SQL + """
+, counts AS (SELECT ws, hashtag, count(*) AS count FROM win GROUP BY ALL)
+SELECT to_timestamp(c.ws) AS window_start, c.hashtag, c.count,
+       coalesce(p.count, 0) AS prev_count, c.count - coalesce(p.count, 0) AS growth
+FROM counts c LEFT JOIN counts p ON p.hashtag = c.hashtag AND p.ws = c.ws - 1800
+"""
+
+TRENDING_PER_WINDOW_TOP_K_SQL = _WINDOWED_SQL + """
+, counts AS (SELECT ws, hashtag, count(*) AS count FROM win GROUP BY ALL)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end,
+       CAST(row_number() OVER (PARTITION BY ws ORDER BY count DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, count
+FROM counts QUALIFY rank <= 5
+"""
+
+TRENDING_HASHTAGS_DISTINCT_SQL = ENRICHED_POSTS_SQL.replace(
+    "FROM posts\n)", """FROM (SELECT * FROM posts WHERE id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") = 1)
+)""") + """
+, occ AS (SELECT event_time, unnest(hashtags) AS hashtag FROM timed WHERE event_time IS NOT NULL)
+, win AS (
+  SELECT CAST(floor(epoch(event_time) / 1800) * 1800 - k * 1800 AS BIGINT) AS ws, hashtag
+  FROM occ, (VALUES (0), (1)) AS shift(k)
+)
+SELECT make_timestamp((ws + 12600) * 1000000) AS window_start,
+       make_timestamp((ws + 3600 + 12600) * 1000000) AS window_end, hashtag, count(*) AS count
+FROM win GROUP BY ALL HAVING count(*) > 2
+"""
