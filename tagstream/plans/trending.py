@@ -172,3 +172,27 @@ SELECT make_timestamp((ws + 12600) * 1000000) AS window_start,
        make_timestamp((ws + 3600 + 12600) * 1000000) AS window_end, hashtag, count(*) AS count
 FROM win GROUP BY ALL HAVING count(*) > 2
 """
+
+
+BURST_RATIO = 5.0
+BURST_MIN_COUNT = 10
+
+
+def hashtag_bursts(spark: SparkSession, base_dir: str, ratio: float = BURST_RATIO,
+                   min_count: int = BURST_MIN_COUNT) -> DataFrame:
+    """Windows where a hashtag runs far above its typical window count.
+
+    ``typical_count`` is the median of the hashtag's non-empty window counts
+    (``percentile_approx``, a mergeable sketch computed partially per task).
+    A burst is a window whose count is at least ``min_count`` and at least
+    ``ratio`` times the typical count.  Per-hashtag rows are windows, so a
+    hot hashtag contributes at most one row per window to its group.
+    """
+    counts = hashtag_window_counts(spark, base_dir)
+    typical = counts.groupBy("hashtag").agg(
+        F.percentile_approx("count", 0.5, 10000).alias("typical_count"))
+    joined = counts.join(typical, "hashtag")
+    bursts = joined.filter((F.col("count") >= min_count)
+                           & (F.col("count") >= F.col("typical_count") * ratio))
+    return bursts.select("window_start", "window_end", "hashtag", "count", "typical_count",
+                         (F.col("count") / F.col("typical_count")).alias("ratio"))

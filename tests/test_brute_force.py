@@ -210,3 +210,18 @@ def test_hashtag_first_seen_matches_python(spark, base):
            for r in hashtags.hashtag_first_seen(spark, base)
            .filter(F.col("hashtag").isNotNull()).collect()}
     assert got == {k: v for k, v in want.items() if k is not None}
+
+
+def test_hashtag_bursts_match_median_rule(spark, base):
+    import math
+    counts = [(r.window_start, r.hashtag, r["count"])
+              for r in trending.hashtag_window_counts(spark, base).collect()]
+    per_tag = defaultdict(list)
+    for _, tag, n in counts:
+        per_tag[tag].append(n)
+    median = {t: sorted(v)[math.ceil(0.5 * len(v)) - 1] for t, v in per_tag.items()}
+    want = {(w, t) for w, t, n in counts if n >= 10 and n >= 5 * median[t]}
+    got = {(r.window_start, r.hashtag): r.typical_count
+           for r in trending.hashtag_bursts(spark, base).collect()}
+    assert set(got) == want
+    assert all(got[k] == median[k[1]] for k in got)
