@@ -82,3 +82,32 @@ def test_archive_resumes_without_repeats(spark, sf001):
     assert first < archived.count()
     assert spark_rows(archived) == spark_rows(archive_rows(topic))
     assert not any(name.startswith("ck") for name in os.listdir(f"{work}/data"))
+
+
+def test_activity_stream_and_sql_equal_batch(spark, sf001):
+    from tagstream.plans import activity
+    from tagstream.streaming.jobs import start_activity
+
+    work = _work()
+    topic = topic_stream(spark, f"{sf001}/enriched_topic.parquet")
+    run_to_end(start_activity(topic, "1403", f"{work}/result", f"{work}/ck"))
+    batch = spark_rows(activity.user_daily_activity(spark, sf001))
+    assert spark_rows(spark.read.parquet(f"{work}/result")) == batch
+    assert spark_rows(activity.user_daily_activity_sql(spark, sf001)) == batch
+    assert spark.table("UserTweetCounts").count() == sum(batch.values())
+
+
+def test_estimated_users_stay_within_bound(spark, sf001):
+    from tagstream.plans import activity, hashtags
+
+    exact = {r.window_start: r.users for r in activity.active_users_per_window(spark, sf001)
+             .collect()}
+    estimated = {r.window_start: r.users_estimate
+                 for r in streams.approx_active_users_per_window(spark, sf001).collect()}
+    assert set(estimated) == set(exact)
+    assert all(abs(estimated[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    reach = {r.hashtag: r.users_estimate
+             for r in hashtags.approx_hashtag_reach(spark, sf001).collect()}
+    totals = {r.hashtag: r.users for r in hashtags.hashtag_totals(spark, sf001).collect()}
+    assert set(reach) == set(totals)
+    assert all(abs(reach[k] - totals[k]) <= 0.05 * totals[k] for k in totals)
