@@ -5,6 +5,7 @@ A raw message is good when its value is a JSON object that has the key
 types come from one ``from_json`` pass with VARIANT fields, so numbers,
 booleans and nulls are told apart from strings without a Python UDF; the
 text columns are the variants cast to text (a number gives its JSON text).
+The parse runs once per message (see :func:`tagstream.sources.topics.decoded_once`).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.sources.topics import POST_FIELDS, is_json_object
+from tagstream.sources.topics import POST_FIELDS, decoded_once
 
 RAW_VARIANT_SCHEMA = ", ".join(f"`{name}` variant" for name in POST_FIELDS)
 RAW_DATA_KEY = "raw-data"
@@ -42,8 +43,9 @@ def decode_raw(topic: DataFrame) -> DataFrame:
     parsed = topic.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"), text.alias("value"),
-        is_json_object(text).alias("_object"), F.json_object_keys(text).alias("_keys"),
-        F.from_json(text, RAW_VARIANT_SCHEMA).alias("_v"))
+        decoded_once(F.json_object_keys(text).alias("_keys"),
+                     F.from_json(text, RAW_VARIANT_SCHEMA).alias("_v")))
+    parsed = parsed.withColumn("_object", F.col("_keys").isNotNull())
     fields = [variant_text(F.col(f"_v.`{name}`")).alias(name) for name in POST_FIELDS]
     reason = raw_reject_reason(F.col("_object"), F.col("_keys"),
                                json_kind(F.col("_v.id")), json_kind(F.col("_v.content")))

@@ -7,13 +7,15 @@ A scan is as parallel as its files and row groups.  Landed tables that are
 a single small file would leave all per-row work (JSON decoding, regular
 expressions) to one task, so a scan with fewer partitions than the session's
 default parallelism is spread round-robin across it and cached (memory,
-then disk).  The cache is what keeps the spread effective: without it the
-optimizer pushes the decoding filters below the exchange, back into the
-single scan task.  Its size is bounded by construction (fewer partitions
-than the parallelism, each at most ``spark.sql.files.maxPartitionBytes``),
-and a lost executor's blocks are recomputed from the scan.  Large inputs
-already scan in many partitions and are left as they are: no shuffle, no
-cache.
+then disk), so that later jobs of the session reuse the spread rows instead
+of shuffling them again.  The cache's size is bounded by construction
+(fewer partitions than the parallelism, each at most
+``spark.sql.files.maxPartitionBytes``); lost blocks are recomputed from the
+scan.  A long-lived session that reads a table again after new files
+landed in it should call ``spark.catalog.clearCache()`` first.  The topic
+decoders keep their parsing above the exchange (see
+:func:`tagstream.sources.topics.decoded_once`).  Large inputs already scan
+in many partitions and are left as they are: no shuffle, no cache.
 """
 
 from __future__ import annotations

@@ -13,6 +13,13 @@ tells a JSON object from anything else (it is null otherwise), and
 number, boolean, list or object decodes to its JSON text; ``hashtags`` that
 is not an array of strings decodes to null.  The optimizer prunes the
 ``from_json`` schema down to the fields a query uses.
+
+The decoded record comes out of a one-row generator (``inline`` over a
+one-element array).  Filters cannot be pushed below a generator, so the
+JSON is parsed once per message; as a plain projection the optimizer would
+copy the parsing into every pushed-down filter (about twice the CPU on a
+million messages).  It also keeps the parsing above any exchange that
+spreads a small input.
 """
 
 from __future__ import annotations
@@ -54,6 +61,11 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
+def decoded_once(*columns: Column) -> Column:
+    """Evaluate columns once per row, as a generator the optimizer keeps in place."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def decode_enriched(topic: DataFrame) -> DataFrame:
     """One row per message: metadata, key text, the post fields and ``malformed``.
 
@@ -63,8 +75,8 @@ def decode_enriched(topic: DataFrame) -> DataFrame:
     decoded = topic.select(
         *MESSAGE_COLUMNS,
         F.col("key").cast("string").alias("key"),
-        is_json_object(text).alias("_object"),
-        F.from_json(text, POST_SCHEMA).alias("_post"),
+        decoded_once(is_json_object(text).alias("_object"),
+                     F.from_json(text, POST_SCHEMA).alias("_post")),
     )
     post_cols = [F.when(F.col("_object"), F.col(f"_post.{f.name}")).alias(f.name)
                  for f in POST_SCHEMA.fields]
