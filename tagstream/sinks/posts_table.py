@@ -1,8 +1,8 @@
 """The SQL table of posts, keyed by ``id``.
 
 The table is a Parquet dataset (a Spark SQL table can be declared over the
-path).  Loads append only ids the table lacks; an upsert rewrites the
-table once with each id's latest version.  Writes are skipped when there is
+path).  Loads append only ids the table lacks; an upsert writes the merged
+table once, as a new version at a new path, with each id's latest version.  Writes are skipped when there is
 nothing new.  :func:`jdbc_append` sends the same rows to a database table
 over JDBC when the posts table lives in one.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagstream.session import ensure_checkpoint_dir
 
 TABLE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -40,15 +39,13 @@ def append_rows(rows: DataFrame, path: str) -> bool:
     return True
 
 
-def rewrite_table(merged: DataFrame, path: str) -> None:
-    """Replace the table with ``merged`` in one write.
+def write_table_version(merged: DataFrame, new_path: str) -> None:
+    """Write the merged table in one write, as a new version at ``new_path``.
 
-    ``merged`` usually reads the table itself, so it is first checkpointed
-    to the shared folder; the overwrite then reads the checkpoint.
+    Nothing is deleted: readers move to the new version, and the table's
+    owner retires old ones.  The write fails if ``new_path`` exists.
     """
-    ensure_checkpoint_dir(merged.sparkSession)
-    frozen = merged.select(*TABLE_COLUMNS).checkpoint()
-    frozen.write.mode("overwrite").parquet(path)
+    merged.select(*TABLE_COLUMNS).write.mode("errorifexists").parquet(new_path)
 
 
 def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> bool:

@@ -1,11 +1,12 @@
 """Streams that publish records to the next topic: feed ingest and enrichment.
 
-Offline, a topic is a folder of Parquet files of ``(key, value)`` messages.
-Each micro-batch writes its own sub-folder ``batch=<id>`` with overwrite, so
-a batch replayed after a failure replaces its own output instead of adding
-to it; together with the query checkpoint every record is published once.
-Rejected items and messages go to a quarantine folder with their reason,
-and the job keeps running past them.
+Offline, a topic is a folder of Parquet files of ``(key, value)`` messages
+written by Spark's file sink, whose manifest makes every micro-batch
+visible exactly once: a batch replayed after a failure is not published
+twice, and readers of the folder see only committed files.  Rejected items
+and messages go to a quarantine folder with their reason, from a second
+query over the same source, and the jobs keep running past them.  With the
+Kafka connector the same DataFrames go to ``format("kafka")``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.plans.feed import canonical_records, checked_items
-from tagstream.plans.rawtopic import enrich, reject_counts
+from tagstream.plans.rawtopic import enrich
 from tagstream.sources.raw import decode_raw
 from tagstream.sources.topics import POST_FIELDS, to_topic_messages
+from tagstream.streaming.runs import append_to_files
 
 RAW_RECORD_FIELDS = [*POST_FIELDS, "raw-data"]
 ENRICHED_FIELDS = [*POST_FIELDS, "hashtags"]
@@ -32,53 +34,45 @@ def raw_topic_messages(records: DataFrame) -> DataFrame:
                          value.cast("binary").alias("value"))
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+def item_rejects(pages: DataFrame) -> DataFrame:
+    """Items that cannot become raw records, with the item text and reason."""
+    return (checked_items(pages).filter(F.col("reason").isNotNull())
+            .select("page_id", "item_index", F.to_json("item").alias("item"), "reason"))
 
 
 def start_feed_ingest(pages: DataFrame, topic_path: str, rejects_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Landed pages to raw-topic messages, rejected items to quarantine."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch(raw_topic_messages(canonical_records(batch)), topic_path, batch_id)
-        rejects = checked_items(batch).filter(F.col("reason").isNotNull()).select(
-            "page_id", "item_index", F.to_json("item").alias("item"), "reason")
-        _write_batch(rejects, rejects_path, batch_id)
-        batch.unpersist()
-
-    writer = pages.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+                      available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Landed pages to raw-topic messages, and rejected items to quarantine.
+
+    ``checkpoint`` holds one sub-folder per query.
+    """
+    records = append_to_files(raw_topic_messages(canonical_records(pages)), topic_path,
+                              f"{checkpoint}/records", available_now=available_now)
+    rejects = append_to_files(item_rejects(pages), rejects_path, f"{checkpoint}/rejects",
+                              available_now=available_now)
+    return records, rejects
+
+
+def enriched_messages(raw: DataFrame) -> DataFrame:
+    """Good raw messages as enriched-topic messages (null fields written)."""
+    good = decode_raw(raw).filter(F.col("reason").isNull())
+    return to_topic_messages(enrich(good), ENRICHED_FIELDS)
+
+
+def raw_rejects(raw: DataFrame) -> DataFrame:
+    return (decode_raw(raw).filter(F.col("reason").isNotNull())
+            .select("partition", "offset", "key", "value", "reason"))
 
 
 def start_enrich(raw: DataFrame, topic_path: str, quarantine_path: str, checkpoint: str,
-                 report_path: str | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Raw topic to enriched-topic messages; bad messages quarantined with a reason.
 
-    ``report_path`` receives the batch's reject counts per reason.
+    Reject counts per reason come from reading the quarantine folder
+    (:func:`tagstream.plans.rawtopic.reject_counts`).
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_raw(batch).persist()
-        good = decoded.filter(F.col("reason").isNull())
-        _write_batch(to_topic_messages(enrich(good), ENRICHED_FIELDS), topic_path, batch_id)
-        rejects = decoded.filter(F.col("reason").isNotNull()).select(
-            "partition", "offset", "key", "value", "reason")
-        _write_batch(rejects, quarantine_path, batch_id)
-        if report_path:
-            _write_batch(reject_counts(rejects), report_path, batch_id)
-        decoded.unpersist()
-
-    writer = raw.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def decode_published(messages: DataFrame) -> DataFrame:
-    """Read back published messages as (id, JSON object) for inspection."""
-    return messages.select(F.col("key").cast("string").alias("id"),
-                           F.col("value").cast("string").alias("value"))
-
+    records = append_to_files(enriched_messages(raw), topic_path, f"{checkpoint}/records",
+                              available_now=available_now)
+    rejects = append_to_files(raw_rejects(raw), quarantine_path, f"{checkpoint}/rejects",
+                              available_now=available_now)
+    return records, rejects

@@ -17,7 +17,12 @@ from tagstream.sinks.tsv import read_archive
 from tagstream.sources.tables import read_table
 from tagstream.sources.topics import TOPIC_SCHEMA
 from tagstream.streaming.jobs import archive_rows, start_archive, start_trending
-from tagstream.streaming.runs import append_to_files, complete_to_table, run_to_end
+from tagstream.streaming.runs import (
+    append_to_files,
+    complete_to_folder,
+    read_complete_result,
+    run_to_end,
+)
 from tagstream.streaming.sources import topic_stream
 from tests.compare import spark_rows
 
@@ -30,7 +35,7 @@ def test_trending_stream_equals_batch(spark, sf001):
     work = _work()
     topic = topic_stream(spark, f"{sf001}/enriched_topic.parquet")
     run_to_end(start_trending(topic, f"{work}/result", f"{work}/ck"))
-    streamed = spark.read.parquet(f"{work}/result")
+    streamed = read_complete_result(spark, f"{work}/result")
     assert spark_rows(streamed) == spark_rows(trending.trending_hashtags(spark, sf001))
 
 
@@ -55,13 +60,14 @@ def test_late_rows_count_in_complete_mode_not_in_append_mode(spark):
         _land(spark, landing, i, f"2024-03-01T{t}:00Z")
     source = topic_stream(spark, landing, max_files_per_trigger=1)
     complete = tehran_bounds(window_counts(tag_occurrences(timed_posts(source))))
-    run_to_end(complete_to_table(complete, f"{work}/complete", f"{work}/ck1"))
+    run_to_end(complete_to_folder(complete, f"{work}/complete", f"{work}/ck1"))
     watermarked = timed_posts(topic_stream(spark, landing, max_files_per_trigger=1)) \
         .withWatermark("event_time", "10 minutes")
     append = tehran_bounds(window_counts(tag_occurrences(watermarked)))
     run_to_end(append_to_files(append, f"{work}/append", f"{work}/ck2"))
     start = dt.datetime(2024, 3, 1, 13, 30)
-    full = {r.window_start: r["count"] for r in spark.read.parquet(f"{work}/complete").collect()}
+    full = {r.window_start: r["count"]
+            for r in read_complete_result(spark, f"{work}/complete").collect()}
     emitted = {r.window_start: r["count"] for r in spark.read.parquet(f"{work}/append").collect()}
     assert full[start] == 2
     assert emitted[start] == 1
@@ -92,7 +98,7 @@ def test_activity_stream_and_sql_equal_batch(spark, sf001):
     topic = topic_stream(spark, f"{sf001}/enriched_topic.parquet")
     run_to_end(start_activity(topic, "1403", f"{work}/result", f"{work}/ck"))
     batch = spark_rows(activity.user_daily_activity(spark, sf001))
-    assert spark_rows(spark.read.parquet(f"{work}/result")) == batch
+    assert spark_rows(read_complete_result(spark, f"{work}/result")) == batch
     assert spark_rows(activity.user_daily_activity_sql(spark, sf001)) == batch
     assert spark.table("UserTweetCounts").count() == sum(batch.values())
 
