@@ -225,3 +225,28 @@ def test_hashtag_bursts_match_median_rule(spark, base):
            for r in trending.hashtag_bursts(spark, base).collect()}
     assert set(got) == want
     assert all(got[k] == median[k[1]] for k in got)
+
+
+def test_user_posting_sessions_match_sorted_gaps(spark, base):
+    gap = dt.timedelta(minutes=30)
+    per_user = defaultdict(list)
+    for p in brute.posts(base):
+        t = brute.event_time(p["sendTime"])
+        if t is not None:
+            per_user[p["senderUsername"]].append((t, len(p["hashtags"] or [])))
+    want = Counter()
+    for user, items in per_user.items():
+        items.sort()
+        start = last = items[0][0]
+        posts, tags = 0, 0
+        for t, n in items:
+            if t - last >= gap:
+                want[(user, start, last, posts, tags)] += 1
+                start, posts, tags = t, 0, 0
+            last = t
+            posts += 1
+            tags += n
+        want[(user, start, last, posts, tags)] += 1
+    got = Counter((r.senderUsername, _utc(r.session_start), _utc(r.session_end), r.posts, r.tags)
+                  for r in activity.user_posting_sessions(spark, base).collect())
+    assert got == want
