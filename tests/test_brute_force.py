@@ -250,3 +250,103 @@ def test_user_posting_sessions_match_sorted_gaps(spark, base):
     got = Counter((r.senderUsername, _utc(r.session_start), _utc(r.session_end), r.posts, r.tags)
                   for r in activity.user_posting_sessions(spark, base).collect())
     assert got == want
+
+
+def _pages(base):
+    for page in brute.rows(base, "feed_pages"):
+        body = brute.loads(page["body"]) if page["status"] == 200 else None
+        items = body.get("items") if isinstance(body, dict) else None
+        yield page, items if isinstance(items, list) else None
+
+
+def test_feed_status_summary_matches_python(spark, base):
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for page, items in _pages(base):
+        day = (_utc(page["fetched_at"]) + brute.TEHRAN).date()
+        row = want[day]
+        row[0] += 1
+        row[1] += page["status"] != 200
+        row[2] += page["status"] == 200 and not items
+        row[3] += len(items or [])
+    got = {r.fetch_day: [r.pages, r.failed, r.empty, r.items]
+           for r in feed.feed_status_summary(spark, base).collect()}
+    assert got == dict(want)
+
+
+def test_new_items_per_page_match_python(spark, base):
+    ordered = sorted((p for p in _pages(base) if p[1] is not None),
+                     key=lambda p: (_utc(p[0]["fetched_at"]), p[0]["page_id"]))
+    seen, want = set(), {}
+    for page, items in ordered:
+        new = 0
+        for item in items:
+            if isinstance(item, dict) and item.get("id") is not None:
+                key = brute.text(item["id"])
+                if key not in seen:
+                    seen.add(key)
+                    new += 1
+        want[page["page_id"]] = (len(items), new)
+    got = {r.page_id: (r.items, r.new_items)
+           for r in feed.feed_new_items_per_page(spark, base).collect()}
+    assert got == want
+
+
+def test_load_posts_follow_the_id_law(spark, base):
+    from tagstream.plans import load
+
+    archive = brute.rows(base, "archived_posts")
+    stored = {r["id"] for r in brute.rows(base, "stored_posts")}
+    by_id = defaultdict(set)
+    for r in archive:
+        if r["id"] is not None:
+            by_id[r["id"]].add((r["content"], r["sendTimePersian"], r["senderUsername"],
+                                r["type"], r["hashtags"]))
+    got = load.load_posts(spark, base).collect()
+    assert sorted(r.id for r in got) == sorted(set(by_id) - stored)
+    assert all((r.content, r.sendTimePersian, r.senderUsername, r.type, r.hashtags)
+               in by_id[r.id] for r in got)
+
+
+def test_upsert_takes_latest_versions(spark, base):
+    from tagstream.plans import load
+
+    latest = {}
+    for p in brute.posts(base):
+        if p["id"] is None:
+            continue
+        key = (_utc(p["timestamp"]), p["partition"], p["offset"])
+        if p["id"] not in latest or key > latest[p["id"]][0]:
+            latest[p["id"]] = (key, p)
+    want = {r["id"]: r["content"] for r in brute.rows(base, "stored_posts")}
+    want.update({i: v[1]["content"] for i, v in latest.items()})
+    got = {r.id: r.content for r in load.posts_upsert_latest(spark, base).collect()}
+    assert got == want
+
+
+def test_reconcile_matches_python(spark, base):
+    raw = Counter()
+    for m in brute.rows(base, "raw_topic"):
+        v = brute.loads(m["value"])
+        if (isinstance(v, dict) and "raw-data" in v and isinstance(v.get("id"), str)
+                and isinstance(v.get("content"), str)):
+            raw[v["id"]] += 1
+    enriched = Counter(p["id"] for p in brute.posts(base) if p["id"] is not None)
+    want = {i: ("raw_only", n) for i, n in raw.items() if i not in enriched}
+    want.update({i: ("enriched_only", n) for i, n in enriched.items() if i not in raw})
+    got = {r.id: (r.side, r.messages)
+           for r in rawtopic.raw_enriched_reconcile(spark, base).collect()}
+    assert got == want
+
+
+def test_raw_field_inventory_matches_python(spark, base):
+    want = defaultdict(lambda: [0, 0, 0])
+    for m in brute.rows(base, "raw_topic"):
+        v = brute.loads(m["value"])
+        if isinstance(v, dict) and isinstance(v.get("raw-data"), dict):
+            for k, x in v["raw-data"].items():
+                want[k][0] += 1
+                want[k][1] += x is None
+                want[k][2] += isinstance(x, str)
+    got = {r.field: [r.messages, r.null_values, r.string_values]
+           for r in rawtopic.raw_field_inventory(spark, base).collect()}
+    assert got == dict(want)
