@@ -117,3 +117,8 @@ def test_estimated_users_stay_within_bound(spark, sf001):
     totals = {r.hashtag: r.users for r in hashtags.hashtag_totals(spark, sf001).collect()}
     assert set(reach) == set(totals)
     assert all(abs(reach[k] - totals[k]) <= 0.05 * totals[k] for k in totals)
+
+
+def test_flagship_stream_query_equals_batch(spark, sf001):
+    assert spark_rows(streams.trending_hashtags_stream(spark, sf001)) == spark_rows(
+        trending.trending_hashtags(spark, sf001))
