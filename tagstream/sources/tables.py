@@ -6,12 +6,11 @@ lazy, so Catalyst prunes columns and pushes filters into the scan.
 A scan is as parallel as its files and row groups.  Landed tables that are
 a single small file would leave all per-row work (JSON decoding, regular
 expressions) to one task, so a scan with fewer partitions than the session's
-default parallelism is spread round-robin across it and cached (memory,
-then disk), so that later jobs of the session reuse the spread rows instead
-of shuffling them again.  The cache's size is bounded by construction
-(fewer partitions than the parallelism, each at most
-``spark.sql.files.maxPartitionBytes``); lost blocks are recomputed from the
-scan.  A long-lived session that reads a table again after new files
+default parallelism, of a table of at most ``SPREAD_MAX_BYTES`` on disk, is
+spread round-robin across it and cached (memory, then disk), so that later
+jobs of the session reuse the spread rows instead of shuffling them again.
+The size check bounds what is shuffled and cached; lost blocks are
+recomputed from the scan.  A long-lived session that reads a table again after new files
 landed in it should call ``spark.catalog.clearCache()`` first.  The topic
 decoders keep their parsing above the exchange (see
 :func:`tagstream.sources.topics.decoded_once`).  Large inputs already scan
@@ -35,13 +34,26 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the default parallelism when it has fewer partitions."""
+# Largest table (bytes on disk) that a narrow scan is spread and cached for.
+SPREAD_MAX_BYTES = 512 * 1024 * 1024
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes on disk under a path (a file or a folder), from the file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def spread_small_input(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Round-robin and cache a narrow scan of a small table over the default parallelism."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if size_bytes > SPREAD_MAX_BYTES or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spread_small_input(spark.read.parquet(table_path(base_dir, name)))
+    path = table_path(base_dir, name)
+    return spread_small_input(spark.read.parquet(path), stored_bytes(spark, path))
