@@ -106,10 +106,12 @@ def trending_hashtags_append(spark: SparkSession, base_dir: str,
     """Trending counts under a watermark in append mode, one message per batch.
 
     The watermark before a message is the greatest earlier event time minus
-    the delay; a message at or before it is dropped.  Only windows closed
-    by the final watermark are emitted.  This is the exact batch equivalent
-    of :func:`tagstream.streaming.trending.start_trending_append` fed one
-    message per trigger.
+    the delay; a message at or before it is dropped whole.  Only windows
+    closed by the final watermark are emitted.  The streaming job
+    (:func:`tagstream.streaming.jobs.start_trending_append`) uses Spark's
+    watermark, which drops a late message only from windows already
+    closed; the two agree whenever both of a late message's windows are
+    closed.
     """
     posts = timed_posts(read_table(spark, base_dir, ENRICHED_TOPIC)).select(
         "timestamp", "partition", "offset", "event_time", "hashtags")

@@ -122,3 +122,14 @@ def test_estimated_users_stay_within_bound(spark, sf001):
 def test_flagship_stream_query_equals_batch(spark, sf001):
     assert spark_rows(streams.trending_hashtags_stream(spark, sf001)) == spark_rows(
         trending.trending_hashtags(spark, sf001))
+
+
+def test_live_views_run_on_a_stream(spark, capsys, data_root):
+    from tagstream.streaming.jobs import show_activity, show_trending
+
+    base = f"{data_root}/sf0.001"
+    for start in (lambda t: show_trending(t, 20), lambda t: show_activity(t, "1403", 10)):
+        query = start(topic_stream(spark, f"{base}/enriched_topic.parquet"))
+        query.processAllAvailable()
+        query.stop()
+        assert query.exception() is None
