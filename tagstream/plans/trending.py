@@ -109,9 +109,9 @@ def trending_hashtags_append(spark: SparkSession, base_dir: str,
     the delay; a message at or before it is dropped whole.  Only windows
     closed by the final watermark are emitted.  The streaming job
     (:func:`tagstream.streaming.jobs.start_trending_append`) uses Spark's
-    watermark, which drops a late message only from windows already
-    closed; the two agree whenever both of a late message's windows are
-    closed.
+    watermark instead, which drops a late row only from windows already
+    closed, judged one batch behind; the two agree whenever a late
+    message's windows were closed a batch earlier.
     """
     posts = timed_posts(read_table(spark, base_dir, ENRICHED_TOPIC)).select(
         "timestamp", "partition", "offset", "event_time", "hashtags")

@@ -133,3 +133,19 @@ def test_live_views_run_on_a_stream(spark, capsys, data_root):
         query.processAllAvailable()
         query.stop()
         assert query.exception() is None
+
+
+def test_append_mode_judges_lateness_per_window(spark):
+    work = _work()
+    landing = f"{work}/landing"
+    # 12:50 arrives after 13:05: its windows (12:00 and 12:30 UTC) are still
+    # open, so Spark's append mode counts it, unlike a per-message watermark.
+    for i, t in enumerate(["10:05", "13:05", "12:50", "16:00"]):
+        _land(spark, landing, i, f"2024-03-01T{t}:00Z")
+    posts = timed_posts(topic_stream(spark, landing, max_files_per_trigger=1)) \
+        .withWatermark("event_time", "10 minutes")
+    counts = tehran_bounds(window_counts(tag_occurrences(posts)))
+    run_to_end(append_to_files(counts, f"{work}/out", f"{work}/ck"))
+    emitted = {r.window_start: r["count"] for r in spark.read.parquet(f"{work}/out").collect()}
+    assert emitted[dt.datetime(2024, 3, 1, 16, 0)] == 2
+    assert emitted[dt.datetime(2024, 3, 1, 15, 30)] == 1
