@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are interpreted in UTC, and adaptive
 # execution re-plans shuffles at runtime (partition coalescing, skew splits).
+# The web UI is off unless a caller turns it on.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
