@@ -350,3 +350,98 @@ def test_raw_field_inventory_matches_python(spark, base):
     got = {r.field: [r.messages, r.null_values, r.string_values]
            for r in rawtopic.raw_field_inventory(spark, base).collect()}
     assert got == dict(want)
+
+
+def test_enriched_decode_and_posts_view_match_python(spark, base):
+    posts = {(p["partition"], p["offset"]): p for p in brute.posts(base)}
+    decoded = {(r.partition, r.offset): r for r in messages.enriched_decode(spark, base).collect()}
+    assert {k for k, r in decoded.items() if not r.malformed} == set(posts)
+    for key, p in posts.items():
+        r = decoded[key]
+        assert [r[f] for f in brute.FIELDS] == [p[f] for f in brute.FIELDS]
+        assert r.hashtags == p["hashtags"]
+    view = {(r.partition, r.offset): r for r in messages.posts_view(spark, base).collect()}
+    assert set(view) == set(posts)
+    for key, p in posts.items():
+        r, t = view[key], brute.event_time(p["sendTime"])
+        assert (_utc(r.timestamp) if r.timestamp else None) == t
+        assert r.persian_timestamp == ((t + brute.TEHRAN).replace(tzinfo=None) if t else None)
+        s = p["sendTimePersian"]
+        assert (r.persianYear, r.persianMonth, r.persianDay) == (
+            (s[0:4], s[5:7], s[8:10]) if s is not None else (None, None, None))
+
+
+def test_hashtag_audit_matches_python(spark, base):
+    want = {}
+    for p in brute.posts(base):
+        recomputed = brute.tags(p["content"])
+        if p["hashtags"] != recomputed:
+            want[(p["partition"], p["offset"])] = (p["hashtags"], recomputed)
+    got = {(r.partition, r.offset): (r.carried, r.recomputed)
+           for r in hashtags.hashtag_audit(spark, base).collect()}
+    assert got == want
+
+
+def test_feed_page_items_match_python(spark, base):
+    want = {}
+    for page, items in _pages(base):
+        for i, item in enumerate(items or []):
+            want[(page["page_id"], i)] = item
+    got = {(r.page_id, r.item_index): json.loads(r.item)
+           for r in feed.feed_page_items(spark, base).collect()}
+    assert got == want
+
+
+def test_backfill_follows_the_id_law(spark, base):
+    from tagstream.plans import load
+
+    stored = {r["id"] for r in brute.rows(base, "stored_posts")}
+    ingested = {r.id for r in feed.feed_ingest(spark, base).collect()}
+    got = load.backfill_posts_from_pages(spark, base).collect()
+    assert sorted(r.id for r in got) == sorted(ingested - stored)
+    assert all(r.hashtags == ",".join(brute.tags(r.content)) for r in got)
+
+
+def test_resume_matches_python(spark, base):
+    latest = {}
+    for c in brute.rows(base, "consumer_offsets"):
+        if c["group_id"] != "tag-enricher":
+            continue
+        key = (c["topic"], c["partition"])
+        rank = (_utc(c["commit_time"]), c["committed_offset"])
+        if key not in latest or rank > latest[key]:
+            latest[key] = rank
+    want = {(m["partition"], m["offset"]) for m in brute.rows(base, "raw_topic")
+            if (m["topic"], m["partition"]) not in latest
+            or m["offset"] >= latest[(m["topic"], m["partition"])][1]}
+    got = {(r.partition, r.offset) for r in rawtopic.raw_topic_resume(spark, base).collect()}
+    assert got == want
+
+
+def test_top_n_cuts_match_python(spark, base):
+    rows = [(r.window_start, r["count"], r.hashtag)
+            for r in trending.trending_hashtags(spark, base).collect()]
+    rows.sort(key=lambda x: x[2])
+    rows.sort(key=lambda x: (x[0], x[1]), reverse=True)
+    got = [(r.rank, r.window_start, r["count"], r.hashtag)
+           for r in trending.trending_top_n(spark, base).orderBy("rank").collect()]
+    assert got == [(i + 1, *r) for i, r in enumerate(rows[:20])]
+    act = [(r.UserActivityCount, r.persianMonth, r.persianDay, r.senderUsername)
+           for r in activity.user_daily_activity(spark, base).collect()]
+    act.sort(key=lambda x: (-x[0], x[1], x[2], x[3] is not None, x[3] or ""))
+    top = [(r.rank, r.UserActivityCount, r.persianMonth, r.persianDay, r.senderUsername)
+           for r in activity.activity_top_n(spark, base).orderBy("rank").collect()]
+    assert top == [(i + 1, *r) for i, r in enumerate(act[:10])]
+
+
+def test_archive_by_day_reads_back_rows_and_parts(spark, base):
+    from tagstream.plans import streams
+
+    want = Counter()
+    for p in brute.posts(base):
+        s = p["sendTimePersian"]
+        tags = None if p["hashtags"] is None else ",".join(p["hashtags"])
+        parts = (s[0:4], s[5:7], s[8:10]) if s is not None else (None, None, None)
+        want[tuple(p[f] for f in brute.FIELDS) + (tags, *parts)] += 1
+    got = Counter(tuple(r) for r in streams.archive_by_day(spark, base).collect())
+    assert got == want
