@@ -149,3 +149,15 @@ def test_append_mode_judges_lateness_per_window(spark):
     emitted = {r.window_start: r["count"] for r in spark.read.parquet(f"{work}/out").collect()}
     assert emitted[dt.datetime(2024, 3, 1, 16, 0)] == 2
     assert emitted[dt.datetime(2024, 3, 1, 15, 30)] == 1
+
+
+def test_activity_sql_over_a_stream_equals_batch(spark, sf001):
+    from tagstream.plans import activity
+    from tagstream.streaming.jobs import activity_sql_stream
+
+    work = _work()
+    topic = topic_stream(spark, f"{sf001}/enriched_topic.parquet")
+    result = activity_sql_stream(topic, activity.USER_ACTIVITY_STATEMENT, year="1403")
+    run_to_end(complete_to_folder(result, f"{work}/result", f"{work}/ck"))
+    assert spark_rows(read_complete_result(spark, f"{work}/result")) == spark_rows(
+        activity.user_daily_activity(spark, sf001))
