@@ -7,7 +7,7 @@ copy is an aggregate over that key (see :mod:`tagstream.operators.dedup`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.functions.times import (
@@ -66,10 +66,11 @@ def edited_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     versions = (posts.groupBy("id", "content")
                 .agg(F.min("timestamp").alias("first_arrival"),
                      F.count(F.lit(1)).alias("copies")))
-    edited = (versions.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") > 1).select("id"))
-    return versions.join(edited, "id", "left_semi").select("id", "content", "first_arrival",
-                                                          "copies")
+    # After aggregation an id has one row per distinct content: a handful of
+    # edits, however many copies were republished.
+    per_id = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return (versions.withColumn("_versions", per_id).filter(F.col("_versions") > 1)
+            .select("id", "content", "first_arrival", "copies"))
 
 
 def republished_posts(spark: SparkSession, base_dir: str) -> DataFrame:

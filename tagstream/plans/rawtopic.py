@@ -9,7 +9,7 @@ from tagstream.functions.hashtags import extract_hashtags
 from tagstream.plans.messages import enriched_ids
 from tagstream.sources.raw import RAW_DATA_KEY, decode_raw, good_raw_records
 from tagstream.sources.tables import CONSUMER_OFFSETS, RAW_TOPIC, read_table
-from tagstream.sources.topics import POST_FIELDS, is_json_object
+from tagstream.sources.topics import POST_FIELDS, decoded_once, is_json_object
 
 ENRICH_GROUP = "tag-enricher"
 
@@ -46,7 +46,8 @@ def raw_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     text = F.col("value").cast("string")
     payload = F.from_json(text, f"struct<`{RAW_DATA_KEY}`: map<string, variant>>")
     rows = (_raw(spark, base_dir)
-            .select(is_json_object(text).alias("obj"), payload[RAW_DATA_KEY].alias("raw"))
+            .select(decoded_once(is_json_object(text).alias("obj"),
+                                 payload[RAW_DATA_KEY].alias("raw")))
             .filter(F.col("obj") & F.col("raw").isNotNull())
             .select(F.explode("raw").alias("field", "v")))
     return (rows.groupBy("field")
