@@ -41,8 +41,9 @@ def posts_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return view
 
 
-def _identified(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enriched_posts(_topic(spark, base_dir)).filter(F.col("id").isNotNull())
+def _identified(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
+    posts = enriched_posts(_topic(spark, base_dir), ("id", *fields) if fields else None)
+    return posts.filter(F.col("id").isNotNull())
 
 
 def dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def edited_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every content version of ids whose copies carry more than one content."""
-    posts = _identified(spark, base_dir)
+    posts = _identified(spark, base_dir, "content")
     versions = (posts.groupBy("id", "content")
                 .agg(F.min("timestamp").alias("first_arrival"),
                      F.count(F.lit(1)).alias("copies")))
@@ -75,7 +76,7 @@ def edited_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def republished_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per Tehran arrival day: messages, repeats of an earlier id, new ids."""
-    posts = _identified(spark, base_dir).select("id", "timestamp", "partition", "offset")
+    posts = _identified(spark, base_dir, "id").select("id", "timestamp", "partition", "offset")
     day = F.to_date(tehran_wall_clock(F.col("timestamp")))
     per_day = posts.groupBy(day.alias("arrival_day")).agg(F.count(F.lit(1)).alias("messages"))
     firsts = (first_arrivals(posts).groupBy(day.alias("arrival_day"))
@@ -89,13 +90,13 @@ def republished_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def send_time_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decodable messages per shape of their event-time text."""
-    posts = enriched_posts(_topic(spark, base_dir))
+    posts = enriched_posts(_topic(spark, base_dir), ("sendTime",))
     return (posts.groupBy(send_time_shape(F.col("sendTime")).alias("shape"))
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def _delays(spark: SparkSession, base_dir: str) -> DataFrame:
-    posts = enriched_posts(_topic(spark, base_dir))
+    posts = enriched_posts(_topic(spark, base_dir), ("sendTime",))
     event = parse_event_time(F.col("sendTime"))
     return (posts.select("timestamp", event.alias("event_time"))
             .filter(F.col("event_time").isNotNull())
@@ -145,7 +146,7 @@ def persian_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``expected`` is the event time's HH:mm in Tehran wall-clock time.
     """
-    posts = enriched_posts(_topic(spark, base_dir))
+    posts = enriched_posts(_topic(spark, base_dir), ("id", "sendTime", "sendTimePersian"))
     event = parse_event_time(F.col("sendTime"))
     checked = posts.select("partition", "offset", "id", "sendTime", "sendTimePersian",
                            F.date_format(tehran_wall_clock(event), "HH:mm").alias("expected"))
@@ -156,7 +157,8 @@ def persian_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decodable enriched messages per non-null id."""
-    return _identified(spark, base_dir).groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
+    return (_identified(spark, base_dir, "id").groupBy("id")
+            .agg(F.count(F.lit(1)).alias("messages")))
 
 
 EDITED_POSTS_SQL = ENRICHED_POSTS_SQL + """

@@ -30,9 +30,9 @@ TREND_THRESHOLD = 2
 WATERMARK_DELAY_SECONDS = 10 * 60
 
 
-def timed_posts(topic: DataFrame) -> DataFrame:
+def timed_posts(topic: DataFrame, fields: tuple[str, ...] = ("sendTime", "hashtags")) -> DataFrame:
     """Decodable posts with their event time (null when unparseable)."""
-    posts = enriched_posts(topic)
+    posts = enriched_posts(topic, ("sendTime", *fields))
     return posts.withColumn("event_time", parse_event_time(F.col("sendTime")))
 
 
@@ -93,7 +93,8 @@ def trending_hashtags_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     Of the messages sharing a non-null id only the first to arrive counts,
     with its own hashtags and sendTime.
     """
-    posts = enriched_posts(read_table(spark, base_dir, ENRICHED_TOPIC))
+    posts = enriched_posts(read_table(spark, base_dir, ENRICHED_TOPIC),
+                           ("id", "sendTime", "hashtags"))
     firsts = first_arrivals(posts.select("id", "timestamp", "partition", "offset",
                                          "sendTime", "hashtags"))
     timed = firsts.withColumn("event_time", parse_event_time(F.col("sendTime")))

@@ -24,6 +24,8 @@ spreads a small input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,30 +68,44 @@ def decoded_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def decode_enriched(topic: DataFrame) -> DataFrame:
+def post_schema(fields: Sequence[str] | None = None) -> T.StructType:
+    """The post schema, or only the named fields of it (in record order)."""
+    if fields is None:
+        return POST_SCHEMA
+    unknown = set(fields) - set(POST_SCHEMA.fieldNames())
+    if unknown:
+        raise ValueError(f"not post fields: {sorted(unknown)}")
+    return T.StructType([f for f in POST_SCHEMA.fields if f.name in fields])
+
+
+def decode_enriched(topic: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """One row per message: metadata, key text, the post fields and ``malformed``.
 
-    Post columns are null when the value is not a JSON object.
+    Post columns are null when the value is not a JSON object.  ``fields``
+    limits decoding to the fields a job uses; the parser then skips the
+    others instead of converting them (the optimizer cannot prune a schema
+    inside the generator).
     """
+    schema = post_schema(fields)
     text = F.col("value").cast("string")
     decoded = topic.select(
         *MESSAGE_COLUMNS,
         F.col("key").cast("string").alias("key"),
         decoded_once(is_json_object(text).alias("_object"),
-                     F.from_json(text, POST_SCHEMA).alias("_post")),
+                     F.from_json(text, schema).alias("_post")),
     )
     post_cols = [F.when(F.col("_object"), F.col(f"_post.{f.name}")).alias(f.name)
-                 for f in POST_SCHEMA.fields]
+                 for f in schema.fields]
     return decoded.select(*MESSAGE_COLUMNS, "key", *post_cols,
                           (~F.col("_object")).alias("malformed"))
 
 
-def enriched_posts(topic: DataFrame) -> DataFrame:
+def enriched_posts(topic: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """The decodable messages of the enriched topic, one row per message.
 
     Repeated messages stay: each copy counts again downstream.
     """
-    return decode_enriched(topic).filter(~F.col("malformed")).drop("malformed")
+    return decode_enriched(topic, fields).filter(~F.col("malformed")).drop("malformed")
 
 
 def with_event_time(posts: DataFrame, name: str = "event_time") -> DataFrame:
