@@ -188,3 +188,31 @@ PERSIAN_TIME_CHECK_SQL = ENRICHED_POSTS_SQL + """
 )
 SELECT * FROM checked WHERE substr(sendTimePersian, 12, 5) <> expected
 """
+
+
+SEND_TIME_SHAPES_SQL = ENRICHED_POSTS_SQL + r"""
+SELECT CASE
+         WHEN sendTime IS NULL THEN 'missing'
+         WHEN event_time IS NOT NULL AND sendTime LIKE '%Z' THEN 'utc'
+         WHEN event_time IS NOT NULL THEN 'offset'
+         WHEN regexp_full_match(sendTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+(Z|[+-]\d{2}:\d{2})')
+              AND try_strptime(regexp_replace(regexp_replace(sendTime, '\.\d+', ''), 'Z$', '+00:00'),
+                               '%Y-%m-%dT%H:%M:%S%z') IS NOT NULL THEN 'fractional'
+         ELSE 'other' END AS shape,
+       count(*) AS messages
+FROM timed GROUP BY 1
+"""
+
+DEDUP_POSTS_SQL = ENRICHED_POSTS_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS n,
+         count(*) OVER (PARTITION BY id) AS copies
+  FROM posts WHERE id IS NOT NULL
+), versions AS (
+  SELECT id, count(*) AS versions FROM (SELECT DISTINCT id, content FROM posts WHERE id IS NOT NULL)
+  GROUP BY id
+)
+SELECT r.id, content, sendTime, sendTimePersian, senderName, senderUsername, type, hashtags,
+       "timestamp" AS first_arrival, copies, v.versions
+FROM ranked r JOIN versions v USING (id) WHERE n = 1
+"""
