@@ -96,3 +96,18 @@ def feed_new_items_per_page(spark: SparkSession, base_dir: str) -> DataFrame:
     return (per_page.join(firsts, "page_id", "left")
             .select("page_id", "fetched_at", F.col("n").cast("long").alias("items"),
                     F.coalesce("new_items", F.lit(0)).cast("long").alias("new_items")))
+
+
+FEED_STATUS_SUMMARY_SQL = """
+WITH p AS (
+  SELECT CAST(timezone('UTC', fetched_at) + INTERVAL 210 MINUTE AS DATE) AS fetch_day, status,
+         CASE WHEN status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+                   AND json_type(body::JSON, '$.items') = 'ARRAY'
+              THEN json_array_length(body::JSON, '$.items') END AS n
+  FROM feed_pages
+)
+SELECT fetch_day, count(*) AS pages, count(*) FILTER (WHERE status <> 200) AS failed,
+       count(*) FILTER (WHERE status = 200 AND coalesce(n, 0) = 0) AS empty,
+       coalesce(sum(n), 0)::BIGINT AS items
+FROM p GROUP BY fetch_day
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.hashtags import extract_hashtags
 from tagstream.plans.messages import enriched_ids
-from tagstream.sources.raw import RAW_DATA_KEY, decode_raw, good_raw_records
+from tagstream.sources.raw import RAW_DATA_KEY, RAW_MESSAGES_SQL, decode_raw, good_raw_records
 from tagstream.sources.tables import CONSUMER_OFFSETS, RAW_TOPIC, read_table
 from tagstream.sources.topics import POST_FIELDS, decoded_once, is_json_object
 
@@ -153,3 +153,30 @@ def raw_topic_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded.select("partition", "offset", "timestamp", "key", *POST_FIELDS,
                           F.when(~F.is_variant_null(payload), F.to_json(payload))
                           .alias("raw_data"), "reason")
+
+
+ENRICH_POSTS_SQL = RAW_MESSAGES_SQL + r"""
+SELECT "partition", "offset",
+       json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.content') AS content,
+       json_extract_string(j, '$.sendTime') AS sendTime,
+       json_extract_string(j, '$.sendTimePersian') AS sendTimePersian,
+       json_extract_string(j, '$.senderName') AS senderName,
+       json_extract_string(j, '$.senderUsername') AS senderUsername,
+       json_extract_string(j, '$.type') AS type,
+       regexp_extract_all(json_extract_string(j, '$.content'), '#([\p{L}\p{N}_]+)', 1) AS hashtags
+FROM checked WHERE reason IS NULL
+"""
+
+RAW_RECORD_REJECTS_SQL = RAW_MESSAGES_SQL + """
+SELECT "partition", "offset", key, value, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+RAW_TOPIC_RESUME_SQL = """
+WITH positions AS (
+  SELECT topic, "partition", arg_max(committed_offset, (commit_time, committed_offset)) AS position
+  FROM consumer_offsets WHERE group_id = 'tag-enricher' GROUP BY ALL
+)
+SELECT r."partition", r."offset", r."timestamp", r.key::VARCHAR AS key, decode(r.value) AS value
+FROM raw_topic r LEFT JOIN positions p USING (topic, "partition")
+WHERE p.position IS NULL OR r."offset" >= p.position
+"""

@@ -55,3 +55,22 @@ def decode_raw(topic: DataFrame) -> DataFrame:
 
 def good_raw_records(topic: DataFrame) -> DataFrame:
     return decode_raw(topic).filter(F.col("reason").isNull()).drop("reason")
+
+
+# DuckDB statement prefix classifying raw-topic messages the same way, used
+# as an independent check: one row per message with its reason (null when good).
+RAW_MESSAGES_SQL = r"""
+WITH msg AS (
+  SELECT "partition", "offset", "timestamp", key::VARCHAR AS key, decode(value) AS value,
+         CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
+  FROM raw_topic
+), checked AS (
+  SELECT *,
+    CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'invalid_json'
+         WHEN NOT list_contains(json_keys(j), 'raw-data') THEN 'no_raw_data'
+         WHEN json_type(j, '$.content') IS DISTINCT FROM 'VARCHAR' THEN 'bad_content'
+         WHEN json_type(j, '$.id') IS DISTINCT FROM 'VARCHAR' THEN 'bad_id'
+    END AS reason
+  FROM msg
+)
+"""
