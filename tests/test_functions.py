@@ -52,6 +52,7 @@ def test_join_hashtags(spark):
 
 
 def test_event_time_shapes(spark):
+    # Made up for the test: well-formed, malformed and impossible timestamps.
     values = ["2024-01-01T22:00:00Z", "2024-01-01T22:00:00+03:30", "2024-01-01T22:00:00.5Z",
               "x", "", None, "2024-02-30T10:00:00Z", "2024-01-01t22:00:00Z",
               "۲۰۲۴-01-01T22:00:00Z", "2024-01-01T22:00:00-05:00", "2024-01-01T25:00:00Z"]

@@ -25,6 +25,7 @@ def topic_of(spark, values, keys=None):
 
 
 def test_enriched_decode_marks_malformed(spark):
+    # Made up for the test: valid, truncated, non-object and heartbeat values.
     values = [
         json.dumps({"id": "1", "content": "#a", "hashtags": ["a"]}),
         json.dumps({"id": 12, "content": {"x": 1}, "hashtags": "notarr"}),
@@ -42,6 +43,7 @@ def test_enriched_decode_marks_malformed(spark):
 
 
 def test_raw_reject_reasons(spark):
+    # Made up for the test: one good message, then one per reject reason.
     values = [
         json.dumps({"id": "1", "content": "x", "raw-data": {"id": "1"}}),
         "not json",
@@ -71,6 +73,7 @@ def _item(**kw):
 
 
 def test_feed_items_cleansed_with_reasons(spark):
+    # Made up for the test: feed items with each kind of defect, and broken pages.
     items = [
         _item(),
         _item(content=" "),
