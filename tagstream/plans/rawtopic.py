@@ -31,7 +31,7 @@ def enrich_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_record_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw messages that cannot be enriched, each with the first reason that applies."""
-    decoded = decode_raw(_raw(spark, base_dir))
+    decoded = decode_raw(_raw(spark, base_dir), ())
     return (decoded.filter(F.col("reason").isNotNull())
             .select("partition", "offset", "key", "value", "reason"))
 
@@ -129,7 +129,7 @@ def next_commits(processed: DataFrame, group: str) -> DataFrame:
 
 def raw_enriched_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Post ids that reached only one of the two topics, with their message counts."""
-    raw_ids = (good_raw_records(_raw(spark, base_dir)).groupBy("id")
+    raw_ids = (good_raw_records(_raw(spark, base_dir), ("id",)).groupBy("id")
                .agg(F.count(F.lit(1)).alias("raw_messages")))
     enriched = enriched_ids(spark, base_dir).withColumnRenamed("messages", "enriched_messages")
     both = raw_ids.join(enriched, "id", "full_outer")

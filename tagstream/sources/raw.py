@@ -10,12 +10,13 @@ The parse runs once per message (see :func:`tagstream.sources.topics.decoded_onc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.sources.topics import POST_FIELDS, decoded_once
 
-RAW_VARIANT_SCHEMA = ", ".join(f"`{name}` variant" for name in POST_FIELDS)
 RAW_DATA_KEY = "raw-data"
 
 
@@ -37,24 +38,31 @@ def raw_reject_reason(obj: Column, keys: Column, id_kind: Column, content_kind:
             .when(F.coalesce(id_kind != "STRING", F.lit(True)), F.lit("bad_id")))
 
 
-def decode_raw(topic: DataFrame) -> DataFrame:
-    """Raw messages with key and value text, the seven fields as text and ``reason``."""
+def decode_raw(topic: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) -> DataFrame:
+    """Raw messages with key and value text, post fields as text and ``reason``.
+
+    ``fields`` limits the text columns to those a job uses; ``id`` and
+    ``content`` are always parsed, as the reason depends on them.
+    """
+    wanted = [f for f in POST_FIELDS if f in fields or f in ("id", "content")]
+    schema = ", ".join(f"`{name}` variant" for name in wanted)
     text = F.col("value").cast("string")
     parsed = topic.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"), text.alias("value"),
         decoded_once(F.json_object_keys(text).alias("_keys"),
-                     F.from_json(text, RAW_VARIANT_SCHEMA).alias("_v")))
+                     F.from_json(text, schema).alias("_v")))
     parsed = parsed.withColumn("_object", F.col("_keys").isNotNull())
-    fields = [variant_text(F.col(f"_v.`{name}`")).alias(name) for name in POST_FIELDS]
+    fields = [variant_text(F.col(f"_v.`{name}`")).alias(name)
+              for name in POST_FIELDS if name in fields]
     reason = raw_reject_reason(F.col("_object"), F.col("_keys"),
                                json_kind(F.col("_v.id")), json_kind(F.col("_v.content")))
     return parsed.select("topic", "partition", "offset", "timestamp", "key", "value",
                          *fields, reason.alias("reason"))
 
 
-def good_raw_records(topic: DataFrame) -> DataFrame:
-    return decode_raw(topic).filter(F.col("reason").isNull()).drop("reason")
+def good_raw_records(topic: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) -> DataFrame:
+    return decode_raw(topic, fields).filter(F.col("reason").isNull()).drop("reason")
 
 
 # DuckDB statement prefix classifying raw-topic messages the same way, used

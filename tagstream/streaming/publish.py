@@ -60,7 +60,7 @@ def enriched_messages(raw: DataFrame) -> DataFrame:
 
 
 def raw_rejects(raw: DataFrame) -> DataFrame:
-    return (decode_raw(raw).filter(F.col("reason").isNotNull())
+    return (decode_raw(raw, ()).filter(F.col("reason").isNotNull())
             .select("partition", "offset", "key", "value", "reason"))
 
 
