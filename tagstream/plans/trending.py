@@ -4,7 +4,7 @@ Every job counts each element of a post's carried ``hashtags`` array as one
 occurrence at the post's event time, in one-hour windows sliding by 30
 minutes.  The flagship keeps counts above 2 and shows the bounds in Tehran
 wall-clock time; the same DataFrame functions serve the complete-mode
-stream in :mod:`tagstream.streaming.trending`.
+stream in :mod:`tagstream.streaming.jobs`.
 """
 
 from __future__ import annotations
