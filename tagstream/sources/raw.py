@@ -52,7 +52,8 @@ def decode_raw(topic: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) ->
         F.col("key").cast("string").alias("key"), text.alias("value"),
         decoded_once(F.json_object_keys(text).alias("_keys"),
                      F.from_json(text, schema).alias("_v")))
-    parsed = parsed.withColumn("_object", F.col("_keys").isNotNull())
+    parsed = parsed.withColumn("_object", F.coalesce(
+        F.col("_keys").isNotNull() & F.is_valid_utf8("value"), F.lit(False)))
     fields = [variant_text(F.col(f"_v.`{name}`")).alias(name)
               for name in POST_FIELDS if name in fields]
     reason = raw_reject_reason(F.col("_object"), F.col("_keys"),

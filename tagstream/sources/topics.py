@@ -59,8 +59,9 @@ def value_text(df: DataFrame) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object; false for anything else."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is valid UTF-8 holding one JSON object; false otherwise."""
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(),
+                      F.lit(False))
 
 
 def decoded_once(*columns: Column) -> Column:

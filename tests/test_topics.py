@@ -35,8 +35,10 @@ def test_enriched_decode_marks_malformed(spark):
         json.dumps({"heartbeat": 1, "source": "monitor"}),
         None,
     ]
-    got = decode_enriched(topic_of(spark, values)).orderBy("offset").collect()
-    assert [r.malformed for r in got] == [False, False, True, True, True, False, True]
+    topic = topic_of(spark, values).union(spark.createDataFrame(
+        [(b"k", b'{"id": "\xff"}', "t", 0, 99, T0, 0)], TOPIC_SCHEMA))
+    got = decode_enriched(topic).orderBy("offset").collect()
+    assert [r.malformed for r in got] == [False, False, True, True, True, False, True, True]
     assert (got[0].id, got[0].hashtags) == ("1", ["a"])
     assert (got[1].id, got[1].content, got[1].hashtags) == ("12", '{"x":1}', None)
     assert got[5].id is None and got[5].hashtags is None
@@ -53,9 +55,12 @@ def test_raw_reject_reasons(spark):
         json.dumps({"content": "x", "raw-data": {}}),
         json.dumps({"id": "6", "raw-data": {}}),
     ]
-    got = [r.reason for r in decode_raw(topic_of(spark, values)).orderBy("offset").collect()]
+    topic = topic_of(spark, values).union(spark.createDataFrame(
+        [(b"k", b'{"id": "\xff", "content": "x", "raw-data": {}}', "t", 0, 99, T0, 0)],
+        TOPIC_SCHEMA))
+    got = [r.reason for r in decode_raw(topic).orderBy("offset").collect()]
     assert got == [None, "invalid_json", "no_raw_data", "bad_content", "bad_id", "bad_id",
-                   "bad_content"]
+                   "bad_content", "invalid_json"]
 
 
 def pages_of(spark, bodies):
