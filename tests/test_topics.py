@@ -119,3 +119,13 @@ def test_resume_from_latest_commit(spark):
     resumed = resume_from_commits(raw, offsets, "g")
     assert sorted(r.offset for r in resumed.collect()) == [5]
     assert resume_from_commits(raw, offsets, "nobody").count() == 6
+
+
+def test_next_commits_point_past_the_last_offset_read(spark):
+    from tagstream.plans.rawtopic import next_commits
+
+    processed = topic_of(spark, ["{}"] * 4).union(
+        spark.createDataFrame([(None, b"{}", "t", 1, 7, T0, 0)], TOPIC_SCHEMA))
+    commits = {(r.group_id, r.topic, r.partition): r.committed_offset
+               for r in next_commits(processed, "g").collect()}
+    assert commits == {("g", "t", 0): 4, ("g", "t", 1): 8}
