@@ -128,8 +128,7 @@ def posts_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backfill_rows(pages: DataFrame) -> DataFrame:
     """Posts rebuilt from landed pages through cleanse and enrich, as table rows."""
-    records = enrich(canonical_records(pages).withColumnRenamed("page_id", "partition")
-                     .withColumnRenamed("item_index", "offset"))
+    records = enrich(canonical_records(pages), keys=("page_id", "item_index"))
     return records.select(*[parse_event_time(F.col(c)).alias(c) if c == "sendTime" else F.col(c)
                             for c in POST_FIELDS],
                           join_hashtags(F.col("hashtags")).alias("hashtags"))

@@ -18,9 +18,9 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, RAW_TOPIC)
 
 
-def enrich(records: DataFrame) -> DataFrame:
+def enrich(records: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Good raw records without the raw payload, plus the tags of their content."""
-    return records.select("partition", "offset", *POST_FIELDS,
+    return records.select(*keys, *POST_FIELDS,
                           extract_hashtags(F.col("content")).alias("hashtags"))
 
 
