@@ -46,14 +46,19 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(hpath).getLength()
 
 
-def spread_small_input(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Round-robin and cache a narrow scan of a small table over the default parallelism."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes > SPREAD_MAX_BYTES or df.rdd.getNumPartitions() >= target:
+def spread_small_input(df: DataFrame, path: str) -> DataFrame:
+    """Round-robin and cache a narrow scan of a small table over the default parallelism.
+
+    The partition count comes first: a wide scan needs no spread, and its
+    table is never sized (a recursive listing on object stores).
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target or stored_bytes(spark, path) > SPREAD_MAX_BYTES:
         return df
     return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     path = table_path(base_dir, name)
-    return spread_small_input(spark.read.parquet(path), stored_bytes(spark, path))
+    return spread_small_input(spark.read.parquet(path), path)
