@@ -14,9 +14,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are interpreted in UTC, and adaptive
 # execution re-plans shuffles at runtime (partition coalescing, skew splits).
+# Streaming state lives in RocksDB, off the JVM heap, so large windowed
+# state spills to local disk instead of exhausting executor memory.
 # The web UI is off unless a caller turns it on.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
