@@ -19,6 +19,7 @@ from tagstream.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="python -m tagstream", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="module path and function, e.g. plans.trending.trending_hashtags")
     parser.add_argument("tables", help="folder holding the landed Parquet tables")

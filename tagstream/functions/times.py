@@ -58,14 +58,17 @@ def tehran_wall_clock(instant: Column) -> Column:
 
 
 def persian_year(persian: Column) -> Column:
+    """Characters 1-4 of the Persian date text: the year, unconverted."""
     return F.substring(persian, 1, 4)
 
 
 def persian_month(persian: Column) -> Column:
+    """Characters 6-7 of the Persian date text: the month, unconverted."""
     return F.substring(persian, 6, 2)
 
 
 def persian_day(persian: Column) -> Column:
+    """Characters 9-10 of the Persian date text: the day, unconverted."""
     return F.substring(persian, 9, 2)
 
 

@@ -33,6 +33,7 @@ def feed_page_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checked_items(pages: DataFrame) -> DataFrame:
+    """Items of successful pages, each with its reject reason (null when good)."""
     items = page_items(pages)
     return items.withColumn("reason", item_reject_reason(F.col("item")))
 

@@ -86,5 +86,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on its (possibly distributed) file system."""
     status = _file_status(spark, path)
     return status is not None and status.isDirectory()

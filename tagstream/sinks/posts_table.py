@@ -28,6 +28,7 @@ TABLE_COLUMNS = [f.name for f in TABLE_SCHEMA.fields]
 
 
 def read_posts_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the posts table at a path under its declared schema."""
     return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 
@@ -60,4 +61,5 @@ def jdbc_append(rows: DataFrame, url: str, table: str, properties: dict[str, str
 
 
 def keyed_id(df: DataFrame) -> DataFrame:
+    """The distinct non-null ids of a table of posts."""
     return df.select("id").filter(F.col("id").isNotNull()).distinct()

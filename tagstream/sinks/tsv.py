@@ -62,6 +62,7 @@ def read_archive(spark: SparkSession, path: str,
 
 def write_archive(df: DataFrame, path: str, mode: str = "append",
                   partition_by: list[str] | None = None) -> None:
+    """Write rows as archive files (tab-separated, header, lossless quoting)."""
     writer = df.write.mode(mode).options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -39,6 +39,7 @@ def page_items(pages: DataFrame) -> DataFrame:
 
 
 def field(item: Column, name: str) -> Column:
+    """A field of a JSON item: null when absent, a variant null when JSON null."""
     return F.try_variant_get(item, f"$.{name}", "variant")
 
 
@@ -72,6 +73,7 @@ def item_reject_reason(item: Column) -> Column:
 
 
 def item_text(item: Column, name: str) -> Column:
+    """A field of a JSON item as text: strings unquoted, others as JSON, null for null."""
     v = field(item, name)
     return F.when(~F.is_variant_null(v), v.cast("string"))
 

@@ -63,6 +63,7 @@ def decode_raw(topic: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) ->
 
 
 def good_raw_records(topic: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) -> DataFrame:
+    """Raw messages the enrich job accepts, with their fields as text."""
     return decode_raw(topic, fields).filter(F.col("reason").isNull()).drop("reason")
 
 

@@ -31,6 +31,7 @@ FEED_PAGES = "feed_pages"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """The path of a landed table under its folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -60,5 +61,6 @@ def spread_small_input(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a landed table; narrow scans of small tables are spread."""
     path = table_path(base_dir, name)
     return spread_small_input(spark.read.parquet(path), path)

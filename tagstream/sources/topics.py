@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagstream.functions.times import parse_event_time
 
 # The seven post fields, in record order.
 POST_FIELDS = ["id", "content", "sendTime", "sendTimePersian", "senderName",
@@ -54,10 +53,6 @@ TOPIC_SCHEMA = T.StructType([
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
 
-def value_text(df: DataFrame) -> Column:
-    return df["value"].cast("string")
-
-
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 holding one JSON object; false otherwise."""
     return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(),
@@ -109,14 +104,6 @@ def enriched_posts(topic: DataFrame, fields: Sequence[str] | None = None) -> Dat
     return decode_enriched(topic, fields).filter(~F.col("malformed")).drop("malformed")
 
 
-def with_event_time(posts: DataFrame, name: str = "event_time") -> DataFrame:
-    return posts.withColumn(name, parse_event_time(F.col("sendTime")))
-
-
-def first_arrival_key() -> Column:
-    """Arrival order of a message: timestamp, then partition, then offset."""
-    return F.struct("timestamp", "partition", "offset")
-
 
 # DuckDB statement prefix decoding the enriched topic the same way, used as an
 # independent check: one row per message whose value is a JSON object.

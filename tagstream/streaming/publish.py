@@ -60,6 +60,7 @@ def enriched_messages(raw: DataFrame) -> DataFrame:
 
 
 def raw_rejects(raw: DataFrame) -> DataFrame:
+    """Raw messages the enrich job rejects, with key and value text and the reason."""
     return (decode_raw(raw, ()).filter(F.col("reason").isNotNull())
             .select("partition", "offset", "key", "value", "reason"))
 
