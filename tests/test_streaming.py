@@ -49,7 +49,8 @@ def _land(spark, landing, i, event_time):
     value = json.dumps({"id": str(i), "content": "#a", "sendTime": event_time, "hashtags": ["a"]})
     row = (str(i).encode(), value.encode(), "t", 0, i, dt.datetime(2024, 3, 1, 0, 0, i), 0)
     spark.createDataFrame([row], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    time.sleep(0.05)
+    # The stream takes files in modification-time order; keep them a clear second apart.
+    time.sleep(1.1)
 
 
 def test_late_rows_count_in_complete_mode_not_in_append_mode(spark):
