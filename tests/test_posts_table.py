@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import functions as F
-
 from tagstream.operators.windows import tag_occurrences, utc_bounds, window_counts
 from tagstream.plans import activity, trending
 from tagstream.plans.posts import materialize_posts, read_posts
 from tagstream.sources.tables import read_table
+from tagstream.sources.topics import enriched_posts
 from tests.compare import spark_rows
 
 
@@ -17,8 +16,7 @@ def test_reports_from_the_posts_table_equal_topic_reports(spark, sf001):
     path = tempfile.mkdtemp(prefix="tagstream-posts-") + "/posts"
     materialize_posts(spark, sf001, path)
     posts = read_posts(spark, path)
-    assert posts.count() == read_table(spark, sf001, "enriched_topic").filter(
-        F.col("value").isNotNull()).count() - 12
+    assert posts.count() == enriched_posts(read_table(spark, sf001, "enriched_topic")).count()
     assert spark_rows(activity.user_activity(posts, "1403")) == spark_rows(
         activity.user_daily_activity(spark, sf001))
     counts = utc_bounds(window_counts(tag_occurrences(posts.withColumnRenamed(
