@@ -26,7 +26,7 @@ from tagstream.sources.tables import (
     STORED_POSTS,
     read_table,
 )
-from tagstream.sources.topics import POST_FIELDS, enriched_posts
+from tagstream.sources.topics import POST_FIELDS, posts_source
 
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def upsert_latest(table: DataFrame, posts: DataFrame) -> DataFrame:
 
 def posts_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The posts table after merging every topic id's latest version."""
-    posts = enriched_posts(read_table(spark, base_dir, ENRICHED_TOPIC))
+    posts = posts_source(spark, base_dir)
     return upsert_latest(read_table(spark, base_dir, STORED_POSTS), posts)
 
 

@@ -18,7 +18,7 @@ from tagstream.functions.times import (
 from tagstream.operators.dedup import first_arrivals
 from tagstream.plans.activity import posts_view as build_posts_view
 from tagstream.sources.tables import ENRICHED_TOPIC, read_table
-from tagstream.sources.topics import ENRICHED_POSTS_SQL, decode_enriched, enriched_posts
+from tagstream.sources.topics import ENRICHED_POSTS_SQL, decode_enriched, posts_source
 
 WATERMARK_DELAY_SECONDS = 10 * 60
 DAY_SECONDS = 24 * 60 * 60
@@ -36,13 +36,13 @@ def enriched_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def posts_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded posts with event time, Tehran time and Persian parts; view ``Tweets``."""
-    view = build_posts_view(enriched_posts(_topic(spark, base_dir)))
+    view = build_posts_view(posts_source(spark, base_dir))
     view.createOrReplaceTempView("Tweets")
     return view
 
 
 def _identified(spark: SparkSession, base_dir: str, *fields: str) -> DataFrame:
-    posts = enriched_posts(_topic(spark, base_dir), ("id", *fields) if fields else None)
+    posts = posts_source(spark, base_dir, ("id", *fields) if fields else None)
     return posts.filter(F.col("id").isNotNull())
 
 
@@ -90,13 +90,13 @@ def republished_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def send_time_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decodable messages per shape of their event-time text."""
-    posts = enriched_posts(_topic(spark, base_dir), ("sendTime",))
+    posts = posts_source(spark, base_dir, ("sendTime",))
     return (posts.groupBy(send_time_shape(F.col("sendTime")).alias("shape"))
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def _delays(spark: SparkSession, base_dir: str) -> DataFrame:
-    posts = enriched_posts(_topic(spark, base_dir), ("sendTime",))
+    posts = posts_source(spark, base_dir, ("sendTime",))
     event = parse_event_time(F.col("sendTime"))
     return (posts.select("timestamp", event.alias("event_time"))
             .filter(F.col("event_time").isNotNull())
@@ -146,7 +146,7 @@ def persian_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``expected`` is the event time's HH:mm in Tehran wall-clock time.
     """
-    posts = enriched_posts(_topic(spark, base_dir), ("id", "sendTime", "sendTimePersian"))
+    posts = posts_source(spark, base_dir, ("id", "sendTime", "sendTimePersian"))
     event = parse_event_time(F.col("sendTime"))
     checked = posts.select("partition", "offset", "id", "sendTime", "sendTimePersian",
                            F.date_format(tehran_wall_clock(event), "HH:mm").alias("expected"))

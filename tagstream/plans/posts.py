@@ -5,6 +5,7 @@ over a large topic, decode it once per landing into Parquet, partitioned by
 the UTC date of the event time (posts without one land in the null
 partition), and run the DataFrame-level operators on the table: queries
 then read only the columns they use and the dates they filter on.
+:func:`use_posts_table` points every batch report of a session at it.
 """
 
 from __future__ import annotations
@@ -12,25 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions.times import parse_event_time, tehran_wall_clock
-from tagstream.plans.activity import with_persian_parts
+from tagstream.functions.times import parse_event_time
 from tagstream.sources.tables import ENRICHED_TOPIC, read_table
-from tagstream.sources.topics import POST_FIELDS, enriched_posts
+from tagstream.sources.topics import POSTS_TABLE_CONF, enriched_posts
 
 DATE_PARTITION = "event_date"
 
 
 def posts_table_rows(topic: DataFrame) -> DataFrame:
-    """Decoded posts with message metadata, event time, Tehran time and Persian parts.
-
-    ``arrival`` is the message timestamp; ``timestamp`` the event time.
-    """
+    """Decoded posts: message metadata, key, the eight post fields and the event date."""
     posts = enriched_posts(topic)
-    event = parse_event_time(F.col("sendTime"))
-    rows = posts.select("partition", "offset", F.col("timestamp").alias("arrival"), *POST_FIELDS,
-                        "hashtags", event.alias("timestamp"),
-                        tehran_wall_clock(event).alias("persian_timestamp"))
-    return with_persian_parts(rows).withColumn(DATE_PARTITION, F.to_date("timestamp"))
+    return posts.withColumn(DATE_PARTITION, F.to_date(parse_event_time(F.col("sendTime"))))
 
 
 def materialize_posts(spark: SparkSession, base_dir: str, out_path: str) -> None:
@@ -43,3 +36,11 @@ def materialize_posts(spark: SparkSession, base_dir: str, out_path: str) -> None
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read a materialized posts table; filters on ``event_date`` prune folders."""
     return spark.read.parquet(path)
+
+
+def use_posts_table(spark: SparkSession, path: str | None) -> None:
+    """Make batch reports of this session read the table at ``path`` (None: the topic)."""
+    if path is None:
+        spark.conf.unset(POSTS_TABLE_CONF)
+    else:
+        spark.conf.set(POSTS_TABLE_CONF, path)

@@ -23,37 +23,50 @@ from tagstream.operators.windows import (
     utc_bounds,
     window_counts,
 )
-from tagstream.sources.tables import ENRICHED_TOPIC, read_table
-from tagstream.sources.topics import ENRICHED_POSTS_SQL, enriched_posts
+from tagstream.sources.topics import ENRICHED_POSTS_SQL, enriched_posts, posts_source
 
 TREND_THRESHOLD = 2
 WATERMARK_DELAY_SECONDS = 10 * 60
 
 
-def timed_posts(topic: DataFrame, fields: tuple[str, ...] = ("sendTime", "hashtags")) -> DataFrame:
-    """Decodable posts with their event time (null when unparseable)."""
-    posts = enriched_posts(topic, ("sendTime", *fields))
+def with_event_time(posts: DataFrame) -> DataFrame:
+    """Add ``event_time``, the instant ``sendTime`` denotes (null when unparseable)."""
     return posts.withColumn("event_time", parse_event_time(F.col("sendTime")))
 
 
-def trending_from_topic(topic: DataFrame, threshold: int = TREND_THRESHOLD) -> DataFrame:
+def timed_posts(topic: DataFrame, fields: tuple[str, ...] = ("sendTime", "hashtags")) -> DataFrame:
+    """Decodable posts of a topic (batch or stream) with their event time."""
+    return with_event_time(enriched_posts(topic, ("sendTime", *fields)))
+
+
+def timed_report_posts(spark: SparkSession, base_dir: str,
+                       fields: tuple[str, ...] = ("sendTime", "hashtags")) -> DataFrame:
+    """Posts for a batch report (see ``posts_source``) with their event time."""
+    return with_event_time(posts_source(spark, base_dir, ("sendTime", *fields)))
+
+
+def trending_counts(timed: DataFrame, threshold: int = TREND_THRESHOLD) -> DataFrame:
     """Windowed counts above ``threshold`` with Tehran bounds; works on streams too."""
-    counts = window_counts(tag_occurrences(timed_posts(topic)))
+    counts = window_counts(tag_occurrences(timed))
     return tehran_bounds(above_threshold(counts, threshold))
 
 
+def trending_from_topic(topic: DataFrame, threshold: int = TREND_THRESHOLD) -> DataFrame:
+    """Trending counts of a topic, batch or stream."""
+    return trending_counts(timed_posts(topic), threshold)
+
+
 def trending_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashtag occurrences per sliding window over event time, counts above 2.
 
     Columns: window_start, window_end (TIMESTAMP_NTZ, Tehran time), hashtag, count.
     """
-    return trending_from_topic(read_table(spark, base_dir, ENRICHED_TOPIC))
+    return trending_counts(timed_report_posts(spark, base_dir))
 
 
 def hashtag_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every hashtag's occurrences in every sliding window, no threshold (UTC bounds)."""
-    topic = read_table(spark, base_dir, ENRICHED_TOPIC)
-    return utc_bounds(window_counts(tag_occurrences(timed_posts(topic))))
+    return utc_bounds(window_counts(tag_occurrences(timed_report_posts(spark, base_dir))))
 
 
 def trending_top_n(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
@@ -93,8 +106,7 @@ def trending_hashtags_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     Of the messages sharing a non-null id only the first to arrive counts,
     with its own hashtags and sendTime.
     """
-    posts = enriched_posts(read_table(spark, base_dir, ENRICHED_TOPIC),
-                           ("id", "sendTime", "hashtags"))
+    posts = posts_source(spark, base_dir, ("id", "sendTime", "hashtags"))
     firsts = first_arrivals(posts.select("id", "timestamp", "partition", "offset",
                                          "sendTime", "hashtags"))
     timed = firsts.withColumn("event_time", parse_event_time(F.col("sendTime")))
@@ -114,7 +126,7 @@ def trending_hashtags_append(spark: SparkSession, base_dir: str,
     closed, judged one batch behind; the two agree whenever a late
     message's windows were closed a batch earlier.
     """
-    posts = timed_posts(read_table(spark, base_dir, ENRICHED_TOPIC)).select(
+    posts = timed_report_posts(spark, base_dir).select(
         "timestamp", "partition", "offset", "event_time", "hashtags")
     marked = arrival_watermarks(posts, "event_time", delay_seconds)
     kept = marked.filter(F.col("watermark").isNull()

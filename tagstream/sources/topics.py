@@ -26,10 +26,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagstream.sources.tables import read_table
+
 
 # The seven post fields, in record order.
 POST_FIELDS = ["id", "content", "sendTime", "sendTimePersian", "senderName",
@@ -96,6 +98,26 @@ def decode_enriched(topic: DataFrame, fields: Sequence[str] | None = None) -> Da
                           (~F.col("_object")).alias("malformed"))
 
 
+# Session setting naming a materialized posts table (see tagstream.plans.posts);
+# when set, batch reports read it instead of decoding the enriched topic.
+POSTS_TABLE_CONF = "tagstream.postsTable"
+
+
+def posts_source(spark: SparkSession, base_dir: str,
+                 fields: Sequence[str] | None = None) -> DataFrame:
+    """Decodable enriched posts for a batch report, decoding only ``fields``.
+
+    Reads the materialized posts table named by ``tagstream.postsTable``
+    when the session sets it, so many reports share one decoding pass;
+    otherwise decodes the landed enriched topic.
+    """
+    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    if table:
+        names = [f.name for f in post_schema(fields).fields]
+        return spark.read.parquet(table).select(*MESSAGE_COLUMNS, "key", *names)
+    return enriched_posts(read_table(spark, base_dir, "enriched_topic"), fields)
+
+
 def enriched_posts(topic: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """The decodable messages of the enriched topic, one row per message.
 

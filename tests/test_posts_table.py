@@ -4,21 +4,57 @@ from __future__ import annotations
 
 import tempfile
 
-from tagstream.operators.windows import tag_occurrences, utc_bounds, window_counts
-from tagstream.plans import activity, trending
-from tagstream.plans.posts import materialize_posts, read_posts
+import pytest
+
+from tagstream.plans import activity, hashtags, load, messages, trending
+from tagstream.plans.posts import materialize_posts, read_posts, use_posts_table
 from tagstream.sources.tables import read_table
 from tagstream.sources.topics import enriched_posts
 from tests.compare import spark_rows
 
+REPORTS = [trending.trending_hashtags, trending.hashtag_window_counts,
+           trending.trending_hashtags_distinct, trending.trending_hashtags_append,
+           hashtags.hashtag_totals, hashtags.hashtag_first_seen,
+           hashtags.hashtag_cooccurrence_components, activity.user_daily_activity,
+           activity.user_summary, activity.user_posting_sessions, messages.dedup_posts,
+           messages.posts_view, messages.send_time_shapes, messages.arrival_lag_by_day,
+           load.posts_upsert_latest]
+
 
-def test_reports_from_the_posts_table_equal_topic_reports(spark, sf001):
+@pytest.fixture(scope="module")
+def posts_path(spark, sf001):
     path = tempfile.mkdtemp(prefix="tagstream-posts-") + "/posts"
     materialize_posts(spark, sf001, path)
-    posts = read_posts(spark, path)
-    assert posts.count() == enriched_posts(read_table(spark, sf001, "enriched_topic")).count()
-    assert spark_rows(activity.user_activity(posts, "1403")) == spark_rows(
-        activity.user_daily_activity(spark, sf001))
-    counts = utc_bounds(window_counts(tag_occurrences(posts.withColumnRenamed(
-        "timestamp", "event_time"))))
-    assert spark_rows(counts) == spark_rows(trending.hashtag_window_counts(spark, sf001))
+    return path
+
+
+def test_table_holds_every_decodable_message(spark, sf001, posts_path):
+    assert read_posts(spark, posts_path).count() == enriched_posts(
+        read_table(spark, sf001, "enriched_topic")).count()
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=[r.__name__ for r in REPORTS])
+def test_report_reads_the_posts_table(spark, sf001, posts_path, report):
+    expected = spark_rows(report(spark, sf001))
+    use_posts_table(spark, posts_path)
+    try:
+        got = spark_rows(report(spark, sf001))
+    finally:
+        use_posts_table(spark, None)
+    assert got == expected
+
+
+def test_reports_scan_the_table_not_the_topic(spark, sf001, posts_path):
+    import contextlib
+    import io
+
+    use_posts_table(spark, posts_path)
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            trending.trending_hashtags(spark, sf001).explain()
+    finally:
+        use_posts_table(spark, None)
+    plan = out.getvalue()
+    assert posts_path in plan and "enriched_topic" not in plan
+    assert "from_json" not in plan
