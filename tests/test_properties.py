@@ -5,13 +5,15 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagstream.functions.hashtags import extract_hashtags
-from tagstream.plans import activity, trending
+from tagstream.plans import activity, messages, trending
+from tests.compare import _norm, spark_rows
 
 # Characters that exercise the tag rule: Latin and Persian letters, ASCII and
 # Persian digits, superscripts, underscore, zero-width non-joiner, combining
@@ -45,3 +47,15 @@ def test_activity_plan_prunes_columns(spark, sf001):
     plan = _plan(activity.type_counts(spark, sf001))
     assert "EvalPython" not in plan
     assert plan.count("hashpartitioning") == 1
+
+
+def test_tehran_outputs_do_not_depend_on_the_session_zone(spark, sf001):
+    jobs = [trending.trending_hashtags, activity.hourly_post_volume,
+            messages.arrival_lag_by_day, messages.persian_time_check]
+    utc = [spark_rows(job(spark, sf001)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [job(spark, sf001).collect() for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [Counter(tuple(_norm(v) for v in r) for r in rows) for rows in other] == utc
