@@ -26,7 +26,7 @@ from tagstream.sources.tables import (
     STORED_POSTS,
     read_table,
 )
-from tagstream.sources.topics import POST_FIELDS, posts_source
+from tagstream.sources.topics import ENRICHED_POSTS_SQL, POST_FIELDS, posts_source
 
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
@@ -149,3 +149,17 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 def archive_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: the number of archive rows a load reads."""
     return read_table(spark, base_dir, ARCHIVED_POSTS).agg(F.count(F.lit(1)).alias("rows"))
+
+
+POSTS_UPSERT_LATEST_SQL = ENRICHED_POSTS_SQL + """
+, latest AS (
+  SELECT * FROM timed WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC,
+                                                      "offset" DESC) = 1
+)
+SELECT id, content, event_time AS sendTime, sendTimePersian, senderName, senderUsername, type,
+       array_to_string(hashtags, ',') AS hashtags
+FROM latest
+UNION ALL
+SELECT * FROM stored_posts WHERE id NOT IN (SELECT id FROM latest)
+"""

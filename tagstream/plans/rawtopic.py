@@ -180,3 +180,14 @@ SELECT r."partition", r."offset", r."timestamp", r.key::VARCHAR AS key, decode(r
 FROM raw_topic r LEFT JOIN positions p USING (topic, "partition")
 WHERE p.position IS NULL OR r."offset" >= p.position
 """
+
+RAW_FIELD_INVENTORY_SQL = RAW_MESSAGES_SQL + """
+, payloads AS (
+  SELECT j -> '$."raw-data"' AS rd FROM checked
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$."raw-data"') = 'OBJECT'
+), entries AS (SELECT rd, unnest(json_keys(rd)) AS field FROM payloads)
+SELECT field, count(*) AS messages,
+       count(*) FILTER (WHERE json_type(rd, '$."' || field || '"') = 'NULL') AS null_values,
+       count(*) FILTER (WHERE json_type(rd, '$."' || field || '"') = 'VARCHAR') AS string_values
+FROM entries GROUP BY field
+"""

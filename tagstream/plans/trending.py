@@ -211,3 +211,12 @@ def hashtag_bursts(spark: SparkSession, base_dir: str, ratio: float = BURST_RATI
                            & (F.col("count") >= F.col("typical_count") * ratio))
     return bursts.select("window_start", "window_end", "hashtag", "count", "typical_count",
                          (F.col("count") / F.col("typical_count")).alias("ratio"))
+
+HASHTAG_BURSTS_SQL = _WINDOWED_SQL + """
+, counts AS (SELECT ws, hashtag, count(*) AS count FROM win GROUP BY ALL)
+, typical AS (SELECT hashtag, quantile_disc(count, 0.5) AS typical_count FROM counts GROUP BY 1)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, hashtag, count,
+       typical_count, count / typical_count AS ratio
+FROM counts JOIN typical USING (hashtag)
+WHERE count >= 10 AND count >= 5 * typical_count
+"""
