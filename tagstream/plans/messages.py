@@ -216,3 +216,23 @@ SELECT r.id, content, sendTime, sendTimePersian, senderName, senderUsername, typ
        "timestamp" AS first_arrival, copies, v.versions
 FROM ranked r JOIN versions v USING (id) WHERE n = 1
 """
+
+ENRICHED_DECODE_SQL = r"""
+WITH msg AS (
+  SELECT "partition", "offset", decode(key) AS key,
+         CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
+  FROM enriched_topic
+), flagged AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS obj FROM msg)
+SELECT "partition", "offset", key,
+  CASE WHEN obj THEN json_extract_string(j, '$.id') END AS id,
+  CASE WHEN obj THEN json_extract_string(j, '$.content') END AS content,
+  CASE WHEN obj THEN json_extract_string(j, '$.sendTime') END AS sendTime,
+  CASE WHEN obj THEN json_extract_string(j, '$.sendTimePersian') END AS sendTimePersian,
+  CASE WHEN obj THEN json_extract_string(j, '$.senderName') END AS senderName,
+  CASE WHEN obj THEN json_extract_string(j, '$.senderUsername') END AS senderUsername,
+  CASE WHEN obj THEN json_extract_string(j, '$.type') END AS type,
+  CASE WHEN obj AND json_type(j, '$.hashtags') = 'ARRAY'
+       THEN json_extract_string(j, '$.hashtags[*]') END AS hashtags,
+  NOT obj AS malformed
+FROM flagged
+"""

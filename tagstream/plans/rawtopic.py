@@ -176,7 +176,7 @@ WITH positions AS (
   SELECT topic, "partition", arg_max(committed_offset, (commit_time, committed_offset)) AS position
   FROM consumer_offsets WHERE group_id = 'tag-enricher' GROUP BY ALL
 )
-SELECT r."partition", r."offset", r."timestamp", r.key::VARCHAR AS key, decode(r.value) AS value
+SELECT r."partition", r."offset", r."timestamp", decode(r.key) AS key, decode(r.value) AS value
 FROM raw_topic r LEFT JOIN positions p USING (topic, "partition")
 WHERE p.position IS NULL OR r."offset" >= p.position
 """
@@ -191,3 +191,18 @@ SELECT field, count(*) AS messages,
        count(*) FILTER (WHERE json_type(rd, '$."' || field || '"') = 'VARCHAR') AS string_values
 FROM entries GROUP BY field
 """
+
+RAW_ENRICHED_RECONCILE_SQL = RAW_MESSAGES_SQL + """
+, raw_ids AS (SELECT json_extract_string(j, '$.id') AS id, count(*) AS n FROM checked
+              WHERE reason IS NULL GROUP BY 1)
+, enr AS (
+  SELECT CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM enriched_topic
+), enr_ids AS (SELECT json_extract_string(j, '$.id') AS id, count(*) AS n FROM enr
+               WHERE json_type(j) = 'OBJECT' AND json_extract_string(j, '$.id') IS NOT NULL
+               GROUP BY 1)
+SELECT coalesce(r.id, e.id) AS id,
+       CASE WHEN e.id IS NULL THEN 'raw_only' ELSE 'enriched_only' END AS side,
+       coalesce(r.n, e.n) AS messages
+FROM raw_ids r FULL OUTER JOIN enr_ids e ON r.id = e.id
+WHERE r.id IS NULL OR e.id IS NULL
+"""

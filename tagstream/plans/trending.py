@@ -220,3 +220,10 @@ SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end,
 FROM counts JOIN typical USING (hashtag)
 WHERE count >= 10 AND count >= 5 * typical_count
 """
+
+TRENDING_TOP_N_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY window_start DESC, count DESC, hashtag) AS INTEGER)
+         AS rank, *
+FROM (""" + TRENDING_HASHTAGS_SQL + """) AS t
+ORDER BY rank LIMIT 20
+"""

@@ -71,7 +71,7 @@ def good_raw_records(topic: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS
 # as an independent check: one row per message with its reason (null when good).
 RAW_MESSAGES_SQL = r"""
 WITH msg AS (
-  SELECT "partition", "offset", "timestamp", key::VARCHAR AS key, decode(value) AS value,
+  SELECT "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value,
          CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
   FROM raw_topic
 ), checked AS (
