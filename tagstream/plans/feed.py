@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.times import tehran_wall_clock
 from tagstream.sources.feed import (
+    FEED_ITEMS_SQL,
     item_reject_reason,
     item_text,
     page_items,
@@ -112,3 +113,35 @@ SELECT fetch_day, count(*) AS pages, count(*) FILTER (WHERE status <> 200) AS fa
        coalesce(sum(n), 0)::BIGINT AS items
 FROM p GROUP BY fetch_day
 """
+
+FEED_ITEM_REJECTS_SQL = FEED_ITEMS_SQL + """
+, checked AS (
+  SELECT page_id, idx, item,
+    CASE WHEN json_type(item) <> 'OBJECT' THEN 'not_object'
+         WHEN json_type(item, '$.content') IS NULL OR json_type(item, '$.content') = 'NULL'
+              OR (json_type(item, '$.content') = 'VARCHAR'
+                  AND json_extract_string(item, '$.content') = '') THEN 'empty_content'
+         WHEN NOT list_has_all(json_keys(item), ['id', 'sendTime', 'sendTimePersian',
+                                                 'senderName', 'senderUsername', 'type'])
+              THEN 'missing_field'
+         WHEN json_type(item, '$.id') IS DISTINCT FROM 'VARCHAR' THEN 'bad_id'
+    END AS reason
+  FROM elems
+)
+SELECT page_id, CAST(idx AS INTEGER) AS item_index,
+       CASE WHEN json_type(item) = 'OBJECT' THEN json_extract_string(item, '$.id') END AS id,
+       reason
+FROM checked WHERE reason IS NOT NULL
+"""
+
+FEED_NEW_ITEMS_PER_PAGE_SQL = FEED_ITEMS_SQL + """
+, ids AS (
+  SELECT page_id, fetched_at, idx, json_extract_string(item, '$.id') AS id FROM elems
+  WHERE json_type(item) = 'OBJECT' AND json_extract_string(item, '$.id') IS NOT NULL
+), firsts AS (
+  SELECT arg_min(page_id, (fetched_at, page_id, idx)) AS page_id FROM ids GROUP BY id
+)
+SELECT l.page_id, l.fetched_at, l.n::BIGINT AS items, count(f.page_id) AS new_items
+FROM listed l LEFT JOIN firsts f USING (page_id)
+GROUP BY l.page_id, l.fetched_at, l.n
+"""

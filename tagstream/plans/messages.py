@@ -236,3 +236,12 @@ SELECT "partition", "offset", key,
   NOT obj AS malformed
 FROM flagged
 """
+
+POSTS_VIEW_SQL = ENRICHED_POSTS_SQL + """
+SELECT "partition", "offset", id, content, sendTime, sendTimePersian, senderName,
+       senderUsername, type, hashtags, event_time AS timestamp,
+       timezone('UTC', event_time) + INTERVAL 210 MINUTE AS persian_timestamp,
+       substr(sendTimePersian, 1, 4) AS persianYear, substr(sendTimePersian, 6, 2) AS persianMonth,
+       substr(sendTimePersian, 9, 2) AS persianDay
+FROM timed
+"""

@@ -83,3 +83,20 @@ def raw_payload(item: Column) -> Column:
     entries = F.try_variant_get(item, "$", "map<string, variant>")
     kept = F.map_filter(entries, lambda k, v: ~((k == "image") & is_truthy(v)))
     return F.to_json(kept)
+
+
+# DuckDB statement prefix expanding successful pages into their items, with
+# 0-based positions, used as an independent check.
+FEED_ITEMS_SQL = """
+WITH pages AS (
+  SELECT page_id, fetched_at,
+         CASE WHEN status = 200 AND json_valid(body) THEN body::JSON END AS b
+  FROM feed_pages
+), listed AS (
+  SELECT page_id, fetched_at, b, CAST(json_array_length(b, '$.items') AS BIGINT) AS n FROM pages
+  WHERE json_type(b) = 'OBJECT' AND json_type(b, '$.items') = 'ARRAY'
+), elems AS (
+  SELECT page_id, fetched_at, idx, json_extract(b, '$.items[' || idx || ']') AS item
+  FROM (SELECT page_id, fetched_at, b, unnest(range(n)) AS idx FROM listed)
+)
+"""
