@@ -227,3 +227,24 @@ SELECT CAST(row_number() OVER (ORDER BY window_start DESC, count DESC, hashtag)
 FROM (""" + TRENDING_HASHTAGS_SQL + """) AS t
 ORDER BY rank LIMIT 20
 """
+
+# The per-message watermark over DuckDB: a running maximum in arrival order.
+TRENDING_HASHTAGS_APPEND_SQL = ENRICHED_POSTS_SQL + """
+, ordered AS (
+  SELECT *, max(event_time) OVER (ORDER BY "timestamp", "partition", "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM timed
+), kept AS (
+  SELECT * FROM ordered
+  WHERE event_time IS NOT NULL AND (prior IS NULL OR event_time > prior - INTERVAL 10 MINUTE)
+), occ AS (SELECT event_time, unnest(hashtags) AS hashtag FROM kept)
+, win AS (
+  SELECT CAST(floor(epoch(event_time) / 1800) * 1800 - k * 1800 AS BIGINT) AS ws, hashtag
+  FROM occ, (VALUES (0), (1)) AS shift(k)
+)
+SELECT make_timestamp((ws + 12600) * 1000000) AS window_start,
+       make_timestamp((ws + 3600 + 12600) * 1000000) AS window_end, hashtag, count(*) AS count
+FROM win
+WHERE to_timestamp(ws + 3600) <= (SELECT max(event_time) - INTERVAL 10 MINUTE FROM timed)
+GROUP BY ALL HAVING count(*) > 2
+"""
