@@ -163,3 +163,23 @@ FROM latest
 UNION ALL
 SELECT * FROM stored_posts WHERE id NOT IN (SELECT id FROM latest)
 """
+
+ARCHIVE_ROW_COUNT_SQL = """
+SELECT count(*) AS rows FROM archived_posts
+"""
+
+PREVIEW_ROWS_SQL = r"""
+WITH rows AS (
+  SELECT id, content,
+         CASE WHEN regexp_full_match(sendTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})')
+              THEN try_strptime(regexp_replace(sendTime, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')
+         END AS sendTime,
+         sendTimePersian, senderName, senderUsername, type, hashtags
+  FROM archived_posts
+)
+SELECT * FROM rows
+ORDER BY id NULLS LAST, content NULLS FIRST, sendTime NULLS FIRST, sendTimePersian NULLS FIRST,
+         senderName NULLS FIRST, senderUsername NULLS FIRST, type NULLS FIRST,
+         hashtags NULLS FIRST
+LIMIT 5
+"""
