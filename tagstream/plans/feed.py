@@ -114,7 +114,7 @@ SELECT fetch_day, count(*) AS pages, count(*) FILTER (WHERE status <> 200) AS fa
 FROM p GROUP BY fetch_day
 """
 
-FEED_ITEM_REJECTS_SQL = FEED_ITEMS_SQL + """
+_CHECKED_ITEMS_SQL = FEED_ITEMS_SQL + """
 , checked AS (
   SELECT page_id, idx, item,
     CASE WHEN json_type(item) <> 'OBJECT' THEN 'not_object'
@@ -128,6 +128,9 @@ FEED_ITEM_REJECTS_SQL = FEED_ITEMS_SQL + """
     END AS reason
   FROM elems
 )
+"""
+
+FEED_ITEM_REJECTS_SQL = _CHECKED_ITEMS_SQL + """
 SELECT page_id, CAST(idx AS INTEGER) AS item_index,
        CASE WHEN json_type(item) = 'OBJECT' THEN json_extract_string(item, '$.id') END AS id,
        reason
@@ -145,3 +148,31 @@ SELECT l.page_id, l.fetched_at, l.n::BIGINT AS items, count(f.page_id) AS new_it
 FROM listed l LEFT JOIN firsts f USING (page_id)
 GROUP BY l.page_id, l.fetched_at, l.n
 """
+
+FEED_PAGE_ITEMS_SQL = FEED_ITEMS_SQL + """
+SELECT page_id, fetched_at, CAST(idx AS INTEGER) AS item_index, item::VARCHAR AS item FROM elems
+"""
+
+FEED_INGEST_SQL = _CHECKED_ITEMS_SQL + """
+, truthy AS (
+  SELECT *, CASE json_type(item, '$.image')
+              WHEN 'VARCHAR' THEN json_extract_string(item, '$.image') <> ''
+              WHEN 'BOOLEAN' THEN json_extract_string(item, '$.image') = 'true'
+              WHEN 'ARRAY' THEN json_array_length(item, '$.image') > 0
+              WHEN 'OBJECT' THEN json_extract(item, '$.image')::VARCHAR <> '{}'
+              WHEN 'NULL' THEN false
+              ELSE CAST(json_extract_string(item, '$.image') AS DOUBLE) <> 0
+            END AS image_truthy
+  FROM checked WHERE reason IS NULL
+)
+SELECT page_id, CAST(idx AS INTEGER) AS item_index,
+       json_extract_string(item, '$.id') AS id, json_extract_string(item, '$.content') AS content,
+       json_extract_string(item, '$.sendTime') AS sendTime,
+       json_extract_string(item, '$.sendTimePersian') AS sendTimePersian,
+       json_extract_string(item, '$.senderName') AS senderName,
+       json_extract_string(item, '$.senderUsername') AS senderUsername,
+       json_extract_string(item, '$.type') AS type,
+       CASE WHEN coalesce(image_truthy, false) THEN json_merge_patch(item, '{"image": null}')
+            ELSE item END::VARCHAR AS raw_data
+FROM truthy
+"""

@@ -206,3 +206,17 @@ SELECT coalesce(r.id, e.id) AS id,
 FROM raw_ids r FULL OUTER JOIN enr_ids e ON r.id = e.id
 WHERE r.id IS NULL OR e.id IS NULL
 """
+
+RAW_TOPIC_SCAN_SQL = RAW_MESSAGES_SQL + """
+SELECT "partition", "offset", "timestamp", key,
+       json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.content') AS content,
+       json_extract_string(j, '$.sendTime') AS sendTime,
+       json_extract_string(j, '$.sendTimePersian') AS sendTimePersian,
+       json_extract_string(j, '$.senderName') AS senderName,
+       json_extract_string(j, '$.senderUsername') AS senderUsername,
+       json_extract_string(j, '$.type') AS type,
+       CASE WHEN json_type(j, '$."raw-data"') <> 'NULL'
+            THEN json_extract(j, '$."raw-data"')::VARCHAR END AS raw_data,
+       reason
+FROM checked
+"""

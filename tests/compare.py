@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 
@@ -29,6 +30,18 @@ def _norm(value):
     return value
 
 
+# Columns holding JSON text, compared by parsed value rather than by text.
+JSON_COLUMNS = {"item", "raw_data"}
+
+
+def _json_value(text):
+    return None if text is None else json.dumps(json.loads(text), sort_keys=True)
+
+
+def _row(names, values):
+    return tuple(_json_value(v) if n in JSON_COLUMNS else _norm(v) for n, v in zip(names, values))
+
+
 def spark_rows(df: DataFrame) -> Counter:
     cols = []
     for f in df.schema.fields:
@@ -36,7 +49,8 @@ def spark_rows(df: DataFrame) -> Counter:
             cols.append(F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss").alias(f.name))
         else:
             cols.append(F.col(f.name))
-    return Counter(tuple(_norm(v) for v in row) for row in df.select(*cols).collect())
+    names = df.columns
+    return Counter(_row(names, row) for row in df.select(*cols).collect())
 
 
 def duckdb_rows(base_dir: str, sql: str) -> Counter:
@@ -46,7 +60,9 @@ def duckdb_rows(base_dir: str, sql: str) -> Counter:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
+    result = con.execute(sql)
+    names = [d[0] for d in result.description]
+    return Counter(_row(names, row) for row in result.fetchall())
 
 
 def assert_same(df: DataFrame, base_dir: str, sql: str) -> None:
