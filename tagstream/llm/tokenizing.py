@@ -23,6 +23,9 @@ PIECE = re.compile(r"[ \t-\r]*[0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[.,])"
 OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0 ᠎ -​   "
                          r" 　﻿]")
 
+#: Pieces of so many characters of text are held at once.
+CHARS_AT_ONCE = 1 << 20
+
 
 class TextEncoder:
     """Encodes texts to 32-bit unsigned ids, as bytes in little-endian order.
@@ -44,6 +47,15 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
+        done, start, held = [], 0, 0
+        for i, text in enumerate(texts, 1):
+            held += len(text or "")
+            if held >= CHARS_AT_ONCE or i == len(texts):
+                done += self._encode_some(texts[start:i])
+                start, held = i, 0
+        return done
+
+    def _encode_some(self, texts: Sequence[str | None]) -> list[bytes]:
         if len(self.known) > self.max_pieces:
             self.known = {}
         whole = [i for i, text in enumerate(texts) if text and OTHER_SPACE.search(text)]
