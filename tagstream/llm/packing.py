@@ -144,7 +144,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, end_id: int = E
     held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = held // cell_bytes + 1
     end = end_id.to_bytes(4, "little")
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Rows go to the cells in turn, from a start that their id gives: copies spread too.
@@ -157,12 +157,12 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, end_id: int = E
                                     "doc_id": some["doc_id"].to_numpy(), "ids": ids})
 
     at = F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("at")
-    dealt = docs.select("doc_id", "text", at).mapInPandas(
-        encoded, f"cell long, doc_id {kind}, ids binary")
+    dealt = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", at).mapInPandas(
+        encoded, "cell long, doc_id string, ids binary")
     return dealt.groupBy("cell").applyInPandas(
         lambda cell: _pack_cell(cell, size),
-        f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, "
-        "offset long, ids binary")
+        "doc_id string, start long, length long, doc_tokens long, sequence_id long, "
+        "offset long, ids binary").withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

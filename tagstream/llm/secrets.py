@@ -106,10 +106,11 @@ def scan(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
                 [{"kind": KINDS[span.kind], "start": span.start, "end": span.end}
                  for span in all_spans(text or "", detector)] for text in batch["text"]]})
 
-    chosen = docs.select("doc_id", "text")
-    kind = chosen.schema["doc_id"].dataType.simpleString()
-    return chosen.mapInPandas(
-        spans, f"doc_id {kind}, spans array<struct<kind:string,start:int,end:int>>")
+    kind = docs.schema["doc_id"].dataType
+    named = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    return named.mapInPandas(
+        spans, "doc_id string, spans array<struct<kind:string,start:int,end:int>>").withColumn(
+            "doc_id", F.col("doc_id").cast(kind))
 
 
 def redact(docs: DataFrame, detector: Detector | None = None) -> DataFrame:

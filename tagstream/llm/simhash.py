@@ -65,10 +65,11 @@ def with_fingerprints(docs: DataFrame, id_column: str, text_column: str,
             yield pd.DataFrame({"id": batch["id"], "fingerprint": [
                 fingerprint(text, shingle_words) for text in batch["text"]]})
 
-    chosen = docs.select(F.col(f"`{id_column}`").alias("id"),
+    kind = docs.schema[id_column].dataType
+    chosen = docs.select(F.col(f"`{id_column}`").cast("string").alias("id"),
                          F.col(f"`{text_column}`").cast("binary").alias("text"))
-    kind = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInPandas(signed, f"id {kind}, fingerprint long")
+    return chosen.mapInPandas(signed, "id string, fingerprint long").withColumn(
+        "id", F.col("id").cast(kind))
 
 
 def _turned(value: Column, bits: int) -> Column:

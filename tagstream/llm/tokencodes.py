@@ -121,7 +121,7 @@ def _write(batches: Iterator[pd.DataFrame], folder: str, vocabulary: str,
         for start in range(0, len(batch), 64):
             some = batch.iloc[start:start + 64]
             for doc_id, ids in zip(some["doc_id"].tolist(), encoder.encode(some["text"].tolist())):
-                doc_ids.append(None if pd.isna(doc_id) else doc_id)
+                doc_ids.append(doc_id)
                 stored.append(ids + end)
                 held += len(ids) + 4
                 if held >= 4 * FILE_TOKENS:
@@ -142,7 +142,8 @@ def write_codes(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write, folder=folder, vocabulary=vocabulary, end_id=end_id)
-    files = ordered.mapInPandas(write, "part int, number int, path string, n_tokens long")
+    named = ordered.withColumn("doc_id", F.col("doc_id").cast("string"))
+    files = named.mapInPandas(write, "part int, number int, path string, n_tokens long")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.checkpoint().select("path", "n_tokens", F.coalesce(
         F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
@@ -161,13 +162,14 @@ def read_documents(files: DataFrame, id_type: str = "long") -> DataFrame:
                     own = slice(some, some + 1000)
                     starts = ends[own] - sizes[own]
                     yield pd.DataFrame({
-                        "doc_id": pd.Series(doc_ids[own], dtype=object), "start": start + starts,
+                        "doc_id": doc_ids[own], "start": start + starts,
                         "n_tokens": sizes[own],
                         "ids": [ids[a:b].tobytes() for a, b in zip(starts, ends[own])]})
 
     spread = files.sparkSession.sparkContext.defaultParallelism * 4
     return files.repartition(spread).mapInPandas(
-        read, f"doc_id {id_type}, start long, n_tokens long, ids binary")
+        read, "doc_id string, start long, n_tokens long, ids binary").withColumn(
+            "doc_id", F.col("doc_id").cast(id_type))
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
