@@ -24,7 +24,7 @@ from tagstream.llm.tokenizing import text_encoder, vocabulary_file
 
 SEQUENCE = 4096
 END_ID = 2
-CELL_BYTES = 32 << 20
+CELL_BYTES = 12 << 20
 STEPS = 200
 
 
