@@ -23,6 +23,12 @@ PIECE = re.compile(r"[ \t-\r]*[0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?=[.,])"
 OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0 ᠎ -​   "
                          r" 　﻿]")
 
+LETTERS = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+# Byte-level vocabularies write a byte as the character of that number if it prints, and the
+# others, in order, as the characters from 256 on.
+PRINTS = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - PRINTS))}
+
 #: Pieces of so many characters of text are held at once.
 CHARS_AT_ONCE = 1 << 20
 
@@ -32,12 +38,14 @@ class TextEncoder:
 
     ``max_pieces`` bounds the remembered pieces, and so the memory (about
     200 bytes each); past it the encoder starts to remember anew.  Strings of
-    special tokens inside a text are ordinary text.
+    special tokens inside a text are ordinary text.  The vocabulary is a
+    byte-level one, or one of lower-case words, which has a normalizer.
     """
 
-    def __init__(self, path: str, max_pieces: int = 700_000):
+    def __init__(self, path: str, max_pieces: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.lowers = self.tokenizer.normalizer is not None
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
 
@@ -45,6 +53,16 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", one.ids).tobytes() for one in found]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces; a plain word goes straight to the vocabulary's merges."""
+        merge, words = self.tokenizer.model.tokenize, set(filter(LETTERS.fullmatch, pieces))
+        for piece in words:
+            word = piece.strip().lower() if self.lowers else piece
+            letters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            self.known[piece] = array("I", [token.id for token in merge(letters)]).tobytes()
+        others = list(pieces - words)
+        self.known.update(zip(others, self._encode(others)))
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
         done, start, held = [], 0, 0
@@ -61,8 +79,7 @@ class TextEncoder:
         whole = [i for i, text in enumerate(texts) if text and OTHER_SPACE.search(text)]
         done = dict(zip(whole, self._encode([texts[i] for i in whole])))
         pieces = [() if i in done else PIECE.findall(text or "") for i, text in enumerate(texts)]
-        unseen = list(set().union(*pieces).difference(self.known))
-        self.known.update(zip(unseen, self._encode(unseen)))
+        self._learn(set().union(*pieces).difference(self.known))
         return [done[i] if i in done else b"".join(map(self.known.__getitem__, own))
                 for i, own in enumerate(pieces)]
 
