@@ -1,25 +1,12 @@
 """Reading the landed Parquet tables.
 
 Each table is one Parquet dataset ``<base_dir>/<name>.parquet``.  Reads are
-lazy, so Catalyst prunes columns and pushes filters into the scan.
-
-A scan is as parallel as its files and row groups.  Landed tables that are
-a single small file would leave all per-row work (JSON decoding, regular
-expressions) to one task, so a scan with fewer partitions than the session's
-default parallelism, of a table of at most ``SPREAD_MAX_BYTES`` on disk, is
-spread round-robin across it and cached (memory, then disk), so that later
-jobs of the session reuse the spread rows instead of shuffling them again.
-The size check bounds what is shuffled and cached; lost blocks are
-recomputed from the scan.  A long-lived session that reads a table again after new files
-landed in it should call ``spark.catalog.clearCache()`` first.  The topic
-decoders keep their parsing above the exchange (see
-:func:`tagstream.sources.topics.decoded_once`).  Large inputs already scan
-in many partitions and are left as they are: no shuffle, no cache.
+lazy, so Catalyst prunes columns and pushes filters into the scan.  Every call looks at the files anew, so
+files that landed since are read too.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 ENRICHED_TOPIC = "enriched_topic"
@@ -35,32 +22,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Largest table (bytes on disk) that a narrow scan is spread and cached for.
-SPREAD_MAX_BYTES = 512 * 1024 * 1024
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes on disk under a path (a file or a folder), from the file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
-
-
-def spread_small_input(df: DataFrame, path: str) -> DataFrame:
-    """Round-robin and cache a narrow scan of a small table over the default parallelism.
-
-    The partition count comes first: a wide scan needs no spread, and its
-    table is never sized (a recursive listing on object stores).
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target or stored_bytes(spark, path) > SPREAD_MAX_BYTES:
-        return df
-    return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a landed table; narrow scans of small tables are spread."""
-    path = table_path(base_dir, name)
-    return spread_small_input(spark.read.parquet(path), path)
+    """Read a landed table."""
+    return spark.read.parquet(table_path(base_dir, name))
