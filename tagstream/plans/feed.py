@@ -20,10 +20,11 @@ from tagstream.sources.feed import (
     raw_payload,
 )
 from tagstream.sources.tables import FEED_PAGES, read_table
-from tagstream.sources.topics import POST_FIELDS
+from tagstream.sources.topics import POST_FIELDS, keep_repeated_keys
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    keep_repeated_keys(spark)
     return read_table(spark, base_dir, FEED_PAGES)
 
 

@@ -9,7 +9,7 @@ from tagstream.functions.hashtags import extract_hashtags
 from tagstream.plans.messages import enriched_ids
 from tagstream.sources.raw import RAW_DATA_KEY, RAW_MESSAGES_SQL, decode_raw, good_raw_records
 from tagstream.sources.tables import CONSUMER_OFFSETS, RAW_TOPIC, read_table
-from tagstream.sources.topics import POST_FIELDS, decoded_once, is_json_object
+from tagstream.sources.topics import POST_FIELDS, decoded_once, is_json_object, keep_repeated_keys
 
 ENRICH_GROUP = "tag-enricher"
 
@@ -43,6 +43,7 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
 
 def raw_field_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key of the raw payload objects: messages carrying it, null and string values."""
+    keep_repeated_keys(spark)
     text = F.col("value").cast("string")
     payload = F.from_json(text, f"struct<`{RAW_DATA_KEY}`: map<string, variant>>")
     rows = (_raw(spark, base_dir)

@@ -3,7 +3,7 @@
 Post text holds newlines, tabs, quotes, backslashes and padding.  A lossless
 round trip needs RFC-4180 quoting (a quote is escaped by doubling it, so a
 backslash stays a plain character), no whitespace trimming on write, ``\\N``
-for null so that ``""`` reads back as the empty string, and multi-line
+for null (a text of that look gets one more backslash) so that ``""`` reads back as the empty string, and multi-line
 parsing on read.  Files carry a header line.  Multi-line files cannot be
 split by the reader, so writers keep files to bounded sizes
 (``maxRecordsPerFile``).
@@ -12,6 +12,7 @@ split by the reader, so writers keep files to bounded sizes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagstream.sources.topics import POST_FIELDS
@@ -50,20 +51,40 @@ ARCHIVE_COLUMNS = [*POST_FIELDS, "hashtags"]
 ARCHIVE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ARCHIVE_COLUMNS])
 
 
-def read_archive(spark: SparkSession, path: str,
-                 schema: T.StructType = ARCHIVE_SCHEMA) -> DataFrame:
+# Of files whose quotes are escaped by a backslash, and whose nulls are empty fields
+# without quotes; a character that no text has stands for those.
+BACKSLASH_OPTIONS = {**READ_OPTIONS, "escape": "\\", "nullValue": "\0"}
+
+
+def escape_null_text(rows: DataFrame) -> DataFrame:
+    """Add a backslash to texts that would read back as null, or as one that was escaped."""
+    return rows.select(*(
+        F.when(F.col(c).rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), F.col(c)))
+        .otherwise(F.col(c)).alias(c) for c in rows.columns))
+
+
+def read_archive(spark: SparkSession, path: str, schema: T.StructType = ARCHIVE_SCHEMA,
+                 backslash: bool = False) -> DataFrame:
     """Read archive files under a declared schema, every column as text.
 
+    ``backslash`` reads files of the older dialect instead.
+
     Reading the folder (not a glob) lets a streaming sink's manifest hide
     files of uncommitted batches.
     """
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    options = BACKSLASH_OPTIONS if backslash else READ_OPTIONS
+    rows = spark.read.options(**options).schema(schema).csv(path)
+    if backslash:
+        return rows
+    return rows.select(*(
+        F.when(F.col(c).rlike(r"\A\\{2,}N\z"), F.substring(c, 2, 2**31 - 1))
+        .otherwise(F.col(c)).alias(c) for c in rows.columns))
 
 
 def write_archive(df: DataFrame, path: str, mode: str = "append",
                   partition_by: list[str] | None = None) -> None:
     """Write rows as archive files (tab-separated, header, lossless quoting)."""
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    writer = escape_null_text(df).write.mode(mode).options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagstream.sources.topics import POST_FIELDS, is_json_object
+from tagstream.sources.topics import POST_FIELDS, is_json_object, keep_repeated_keys
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -33,6 +33,7 @@ def page_items_array(body: Column) -> Column:
 
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per element of ``items`` on status-200 pages, with its 0-based index."""
+    keep_repeated_keys(pages.sparkSession)
     ok = pages.filter(F.col("status") == 200)
     return ok.select("page_id", "fetched_at",
                      F.posexplode(page_items_array(F.col("body"))).alias("item_index", "item"))

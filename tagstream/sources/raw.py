@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.sources.topics import POST_FIELDS, decoded_once
+from tagstream.sources.topics import POST_FIELDS, decoded_once, json_object, keep_repeated_keys
 
 RAW_DATA_KEY = "raw-data"
 
@@ -45,12 +45,13 @@ def decode_raw(topic: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS)) ->
     ``content`` are always parsed, as the reason depends on them.
     """
     wanted = [f for f in POST_FIELDS if f in fields or f in ("id", "content")]
+    keep_repeated_keys(topic.sparkSession)
     schema = ", ".join(f"`{name}` variant" for name in wanted)
     text = F.col("value").cast("string")
     parsed = topic.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"), text.alias("value"),
-        decoded_once(F.json_object_keys(text).alias("_keys"),
+        decoded_once(F.map_keys(json_object(text)).alias("_keys"),
                      F.from_json(text, schema).alias("_v")))
     parsed = parsed.withColumn("_object", F.coalesce(
         F.col("_keys").isNotNull() & F.is_valid_utf8("value"), F.lit(False)))

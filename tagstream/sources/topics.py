@@ -7,9 +7,8 @@ whole feed item.  Values may be truncated, invalid, of another producer or
 not objects at all; such messages are marked ``malformed`` instead of
 failing the job.
 
-Decoding is two JVM-side JSON passes per message: ``json_object_keys``
-tells a JSON object from anything else (it is null otherwise), and
-``from_json`` under one fixed schema extracts the fields.  A field holding a
+Decoding is two JVM-side JSON passes per message: a strict one tells a
+JSON object from anything else, and ``from_json`` under one fixed schema extracts the fields.  A field holding a
 number, boolean, list or object decodes to its JSON text; ``hashtags`` that
 is not an array of strings decodes to null.  The optimizer prunes the
 ``from_json`` schema down to the fields a query uses.
@@ -55,10 +54,32 @@ TOPIC_SCHEMA = T.StructType([
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(text: Column) -> Column:
+    """The fields of a text that is exactly one JSON object, as a map of texts; null otherwise.
+
+    The text is parsed as one field of an object, with its hash as the next.  If
+    anything follows the text's object, the parser does not reach the hash.
+    """
+    mark = F.xxhash64(text)
+    both = F.from_json(F.concat(F.lit('{"own":'), text, F.lit(',"mark":'), mark, F.lit("}")),
+                       "own map<string,string>, mark long", STRICT_JSON)
+    return F.when(F.is_valid_utf8(text) & (both["mark"] == mark), both["own"])
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 holding one JSON object; false otherwise."""
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(),
-                      F.lit(False))
+    return json_object(text).isNotNull()
+
+
+def keep_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's VARIANT parser take objects that repeat a key, with the last value.
+
+    By default such an object makes the whole text around it null.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def decoded_once(*columns: Column) -> Column:
