@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tagstream.llm.html import blocks
-from tagstream.session import new_work_dir
+from tagstream.llm.html import Block, blocks
+from tagstream.session import ensure_checkpoint_dir, new_work_dir
 
 #: A branch is judged if so many different pages of a host have it.
 LEAST_PAGES = 10
 #: Branches below this importance, which lies between 0 and 1, are cut.
 LEAST_IMPORTANCE = 0.2
+#: Beyond so many bytes of branches to cut, pages are shuffled to them instead.
+BROADCAST_BYTES = 32 << 20
 
 
 def _signed(value: int) -> int:
@@ -38,9 +40,20 @@ def host(url: str | None) -> str:
         return ""
 
 
+def layouts(own: list[Block]) -> list[dict]:
+    """The sequence of blocks below each branch of a page, as a hash."""
+    below: dict[str, list[str]] = {}
+    for block in own:
+        steps = block.path.split("/")
+        for depth in range(2, len(steps) + 1):
+            below.setdefault("/".join(steps[:depth]), []).append(block.path)
+    return [{"branch": branch, "layout": _signed(xxh64_intdigest("\n".join(paths)))}
+            for branch, paths in below.items()]
+
+
 def parse(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, content`` and ``blocks`` of every page; equal pages have equal
-    ``content``."""
+    """``page_id, url, host, content, blocks`` and ``layouts`` of every page; equal pages have
+    equal ``content``."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [blocks(page or "") for page in batch["html"]]
@@ -48,12 +61,14 @@ def parse(pages: DataFrame) -> DataFrame:
                 "page_id": batch["page_id"], "url": batch["url"], "host": batch["url"].map(host),
                 "content": [_signed(xxh64_intdigest("\n".join(block.text for block in own)))
                             for own in found],
-                "blocks": [[block._asdict() for block in own] for own in found]})
+                "blocks": [[block._asdict() for block in own] for own in found],
+                "layouts": list(map(layouts, found))})
 
     named = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", "html")
     return named.mapInPandas(
         split, "page_id string, url string, host string, content long, "
-        "blocks array<struct<path:string,text:string>>")
+        "blocks array<struct<path:string,text:string>>, "
+        "layouts array<struct<branch:string,layout:long>>")
 
 
 def low_branches(parsed: DataFrame, least_pages: int = LEAST_PAGES,
@@ -62,30 +77,33 @@ def low_branches(parsed: DataFrame, least_pages: int = LEAST_PAGES,
 
     A text in ``n`` of a branch's ``m`` pages has entropy log n / log m, and a
     branch's content importance is 1 less the mean of its texts.  Its layout
-    importance is the entropy of the numbers and kinds of blocks that its pages
-    have there.  Copies of a page count once.
+    importance is the entropy of the sequences of blocks that its pages have
+    there.  Copies of a page count once.
     """
-    block = F.explode("blocks").alias("block")
-    steps = F.split("block.path", "/")
-    branch = F.explode(F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(
-        F.slice(steps, F.lit(1), n), "/"))).alias("branch")
-    texts = (parsed.select("host", "content", block)
-             .select("host", "content", "block", branch)
-             .groupBy("host", "branch", "content", F.xxhash64("block.text").alias("text"),
-                      F.xxhash64("block.path").alias("leaf")).agg(F.count("*").alias("times")))
-    pages = texts.groupBy("host", "branch", "content").agg(
-        F.sum("times").alias("times"), F.bit_xor("leaf").alias("leaves"))
-    layouts = pages.groupBy("host", "branch", "times", "leaves").agg(F.count("*").alias("n"))
-    sites = layouts.groupBy("host", "branch").agg(
-        F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("logs"))
-    layout = (F.log("m") - F.col("logs") / F.col("m")) / F.log("m")
-    spread = texts.groupBy("host", "branch", "text").agg(F.count_distinct("content").alias("n"))
-    contents = spread.groupBy("host", "branch").agg(
+    # Copies are found by narrow rows; texts take part as hashes.
+    firsts = parsed.groupBy("host", "content").agg(F.min("page_id").alias("page_id"))
+    page = F.struct(F.transform("blocks", lambda block: F.struct(
+        block["path"].alias("leaf"), F.xxhash64(block["text"]).alias("text"))).alias("texts"),
+        "layouts")
+    once = parsed.select("page_id", page.alias("page")).join(
+        firsts.select("page_id", "host"), "page_id")
+    texts = (once.select("host", F.explode(F.array_distinct("page.texts")).alias("at"))
+             .groupBy("host", "at.leaf", "at.text").agg(F.count("*").alias("n")))
+    leaves = texts.groupBy("host", "leaf").agg(
         F.sum(F.log("n")).alias("logs"), F.count("*").alias("texts"))
-    judged = (sites.filter(F.col("m") >= least_pages).withColumn("layout", layout).drop("logs")
-              .join(contents, ["host", "branch"]))
+    steps = F.split("leaf", "/")
+    contents = (leaves.select("host", "logs", "texts", F.explode(F.transform(
+        F.sequence(F.lit(2), F.greatest(F.size(steps), F.lit(2))),
+        lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))).alias("branch"))
+        .groupBy("host", "branch").agg(F.sum("logs").alias("logs"), F.sum("texts").alias("texts")))
+    laid = (once.select("host", F.explode("page.layouts").alias("at"))
+            .groupBy("host", "at.branch", "at.layout").agg(F.count("*").alias("n")))
+    sites = laid.groupBy("host", "branch").agg(
+        F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("spread"))
+    layout = (F.log("m") - F.col("spread") / F.col("m")) / F.log("m")
     content = 1 - F.col("logs") / F.col("texts") / F.log("m")
-    return (judged.filter(F.greatest("layout", content) < least_importance)
+    return (sites.filter(F.col("m") >= least_pages).join(contents, ["host", "branch"])
+            .filter(F.greatest(layout, content) < least_importance)
             .groupBy(F.col("host").alias("site")).agg(F.collect_set("branch").alias("paths")))
 
 
@@ -96,10 +114,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     without a usable URL are taken as one host.
     """
     spark = pages.sparkSession
+    ensure_checkpoint_dir(spark)
     stored = new_work_dir(spark, "page-blocks")
     parse(pages).write.parquet(stored)
     parsed = spark.read.parquet(stored)
-    joined = parsed.join(low_branches(parsed), F.col("host") == F.col("site"), "left")
+    low = low_branches(parsed).checkpoint()
+    held = low.agg(F.sum(F.octet_length(F.array_join("paths", " ")) + 64)).first()[0] or 0
+    joined = parsed.join(F.broadcast(low) if held <= BROADCAST_BYTES else low,
+                         F.col("host") == F.col("site"), "left")
     kept = F.filter("blocks", lambda block: ~F.exists(
         F.coalesce("paths", F.array().cast("array<string>")),
         lambda path: F.startswith(F.concat(block["path"], F.lit("/")), F.concat(path, F.lit("/")))))
