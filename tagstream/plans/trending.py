@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions.times import parse_event_time
+from tagstream.functions.times import parse_event_time, tehran_wall_clock
 from tagstream.operators.dedup import first_arrivals
 from tagstream.operators.ranking import top_k_per_group, top_n
 from tagstream.operators.watermark import arrival_watermarks
@@ -137,6 +137,24 @@ def trending_hashtags_append(spark: SparkSession, base_dir: str,
     return tehran_bounds(counts.filter(F.col("window.end") <= final_mark))
 
 
+def late_messages_by_hour(spark: SparkSession, base_dir: str,
+                          delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Per Tehran hour of event time: posts, those that came late, and those behind the watermark.
+
+    A post is late if both its windows were closed when it arrived.  The
+    append-mode job drops every post at or behind the watermark.
+    """
+    posts = timed_report_posts(spark, base_dir, ("sendTime",)).select(
+        "timestamp", "partition", "offset", "event_time")
+    marked = arrival_watermarks(posts, "event_time", delay_seconds)
+    last_end = F.timestamp_seconds(F.expr("unix_seconds(event_time) div 1800 * 1800 + 3600"))
+    hour = F.date_trunc("hour", tehran_wall_clock(F.col("event_time"))).cast("timestamp_ntz")
+    return (marked.filter(F.col("event_time").isNotNull()).groupBy(hour.alias("hour_start"))
+            .agg(F.count("*").alias("messages"),
+                 F.count_if(last_end <= F.col("watermark")).alias("late"),
+                 F.count_if(F.col("event_time") <= F.col("watermark")).alias("behind_watermark")))
+
+
 _WINDOWED_SQL = ENRICHED_POSTS_SQL + """
 , occ AS (SELECT event_time, unnest(hashtags) AS hashtag FROM timed WHERE event_time IS NOT NULL)
 , win AS (

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import shutil
+from collections import defaultdict
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tagstream.plans import activity, hashtags, messages, streams
+from tagstream.plans import activity, hashtags, messages, streams, trending
 from tagstream.sinks.tsv import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, read_archive, write_archive
 from tagstream.sources.feed import item_text, page_items
 from tagstream.sources.raw import decode_raw
@@ -87,3 +89,25 @@ def test_distinct_user_estimates_are_within_five_percent(spark, data_root, table
                          (estimated.join(windows, keys), "exact")):
         off = F.abs(F.col("users_estimate") - F.col(users)) > 0.05 * F.col(users)
         assert found.count() > 0 and found.filter(off).count() == 0
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_late_messages_match_a_replay(spark, data_root, table):
+    folder = f"{data_root}/{table}"
+    posts = trending.timed_report_posts(spark, folder).select(
+        "timestamp", "partition", "offset", F.unix_seconds("event_time").alias("at"),
+        F.col("event_time").cast("timestamp").alias("event_time")).collect()
+    hours, newest = defaultdict(lambda: [0, 0, 0]), None
+    for post in sorted(posts, key=lambda row: (row.timestamp, row.partition, row.offset)):
+        if post.at is None:
+            continue
+        mark = None if newest is None else newest - 600
+        own = hours[(post.at + 12600) // 3600]
+        own[0] += 1
+        own[1] += mark is not None and post.at // 1800 * 1800 + 3600 <= mark
+        own[2] += mark is not None and post.at <= mark
+        newest = post.at if newest is None else max(newest, post.at)
+    found = trending.late_messages_by_hour(spark, folder).collect()
+    epoch = min(found).hour_start - timedelta(hours=min(hours))
+    assert {(row.hour_start - epoch) // timedelta(hours=1): [*row[1:]] for row in found} == hours
+    assert epoch.isoformat() == "1970-01-01T00:00:00"
