@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tagstream.llm.columns import Carried
 from tagstream.operators.components import component_stars
 from tagstream.session import ensure_checkpoint_dir
 
@@ -59,16 +60,17 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 def with_fingerprints(docs: DataFrame, id_column: str, text_column: str,
                       shingle_words: int) -> DataFrame:
-    """``id`` and ``fingerprint`` of every row."""
+    """``id``, ``fingerprint`` and ``text_key``, a hash of the text, of every row."""
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": [
+            yield pd.DataFrame({"id": batch["id"], "text_key": batch["text_key"], "fingerprint": [
                 fingerprint(text, shingle_words) for text in batch["text"]]})
 
     kind = docs.schema[id_column].dataType
+    text = F.col(f"`{text_column}`")
     chosen = docs.select(F.col(f"`{id_column}`").cast("string").alias("id"),
-                         F.col(f"`{text_column}`").cast("binary").alias("text"))
-    return chosen.mapInPandas(signed, "id string, fingerprint long").withColumn(
+                         F.xxhash64(text).alias("text_key"), text.cast("binary").alias("text"))
+    return chosen.mapInPandas(signed, "id string, text_key long, fingerprint long").withColumn(
         "id", F.col("id").cast(kind))
 
 
@@ -145,6 +147,24 @@ def _links_by_middle(prints: DataFrame, max_bits: int) -> DataFrame:
             .select("first", F.explode("all").alias("other")).filter("first != other").distinct())
 
 
+def _with_first(docs: DataFrame, shingle_words: int, max_bits: int, id_column: str,
+                text_column: str) -> DataFrame:
+    """``id, text_key, fingerprint`` of every row, and ``first``, the first row of its group.
+
+    Rows stand in the order of their ids, those without an id last.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    signed = with_fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
+    firsts = signed.groupBy("fingerprint").agg(F.min(row).alias("first")).checkpoint()
+    stars = component_stars(links(firsts.select("fingerprint"), max_bits))
+    groups = firsts.join(stars, firsts["fingerprint"] == stars["node"], "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    smallest = groups.groupBy("group").agg(F.min("first").alias("first"))
+    named = groups.select("fingerprint", "group").join(smallest, "group")
+    return signed.join(named.drop("group"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The group of every document: ``id, fingerprint, component``.
@@ -154,26 +174,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
     any other.  Rows with a null id keep their fingerprint; they take part in
     links, but never name a group that has another id.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    signed = with_fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
-    firsts = signed.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
-    stars = component_stars(links(firsts.select("fingerprint"), max_bits))
-    groups = firsts.join(stars, firsts["fingerprint"] == stars["node"], "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
-    smallest = groups.groupBy("group").agg(F.min("first").alias("component"))
-    named = groups.join(smallest, "group").select("fingerprint", "component")
-    return signed.join(named, "fingerprint").select("id", "fingerprint", "component")
+    return _with_first(docs, shingle_words, max_bits, id_column, text_column).select(
+        "id", "fingerprint", F.col("first.id").alias("component"))
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` can't be told apart from their group and are kept.
-    Of rows that repeat the ``doc_id`` of a kept document, all are kept.
+    A document is told by its ``doc_id`` and text, so rows that share an id but
+    not the text are judged each on its own.  A group without any id keeps one
+    text.  Rows that repeat both the id and the text of a kept document are that
+    document, and all of them stay.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    others = groups.filter("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_first(docs, shingle_words, max_bits, "doc_id", "text")
+    first = F.col("id").eqNullSafe(F.col("first.id")) & (
+        F.col("text_key") == F.col("first.text_key"))
+    others = rows.filter(~first).select("id", "text_key").distinct()
+    carried = Carried(docs)
+    other = carried["doc_id"].eqNullSafe(F.col("id")) & (
+        F.xxhash64(carried["text"]) == F.col("text_key"))
+    return carried.rows.join(others, other, "left_anti").select(*carried.columns())
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,6 +110,25 @@ def test_simhash_groups_match_all_pairs(docs, texts, none, loose):
     assert {row.id for row in simhash.near_duplicates(loose, 3, 2).collect()} == {None, 7, 2**62 + 1}
 
 
+def test_one_document_stays_of_each_group_where_ids_repeat(spark, texts):
+    rows = [(1, texts[0]), (7, texts[0]), (7, texts[1]), (None, texts[1]), (None, texts[2]),
+            (None, texts[2] + " "), (8, texts[3]), (8, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(row.doc_id, (row.text or "").strip()) for row in
+            simhash.keep_one_each(docs, 3, 2).collect()}
+    assert kept == {(1, texts[0]), (7, texts[1]), (None, texts[2]), (8, texts[3])}
+
+
+def test_filters_take_any_column_names(spark, texts):
+    docs = spark.createDataFrame([(1, texts[0], 5, 6, 7)],
+                                 "doc_id long, text string, verdict int, leak int, mark int")
+    benchmark = spark.createDataFrame([(1, "not in there")], "item_id long, text string")
+    for kept in (quality.keep_good(docs), simhash.keep_one_each(docs, 3, 2),
+                 decontamination.drop_contaminated(docs, benchmark),
+                 decontamination.cut_spans(docs, benchmark)):
+        assert kept.collect() == docs.collect() and kept.columns == docs.columns
+
+
 @pytest.mark.parametrize("max_bits", [1, 2, 3, 4])
 def test_crowded_chains_lose_no_link(spark, max_bits):
     chance = random.Random(max_bits)
