@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,10 @@ class Carried:
 
     def columns(self) -> list[Column]:
         return [F.col(f"c{i}").alias(name) for i, name in enumerate(self.names)]
+
+
+def passing(docs: DataFrame, marked: DataFrame, passes: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``docs`` whose mark passes; ``marked`` is ``docs`` with the mark as last column."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    chosen = marked.toDF(*names, "mark").filter(passes(F.col("mark")))
+    return chosen.select(*names).toDF(*docs.columns)

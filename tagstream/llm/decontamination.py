@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm.columns import Carried
+from tagstream.llm.columns import Carried, passing
 from tagstream.session import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -121,19 +121,22 @@ def mark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in which no benchmark window occurs."""
-    return mark(docs, benchmark, window).filter("leak.n_hit = 0").select(*docs.columns)
+    return passing(docs, mark(docs, benchmark, window), lambda leak: leak["n_hit"] == 0)
 
 
 def cut_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with hit words cut out of their texts, each with what stands before it."""
-    pieces = F.regexp_extract_all("text", F.lit(f"(?s)[^0-9A-Za-z\\x{{80}}-\\x{{10FFFF}}]*{WORD}"),
+    carried = Carried(docs)
+    body = carried["text"]
+    pieces = F.regexp_extract_all(body, F.lit(f"(?s)[^0-9A-Za-z\\x{{80}}-\\x{{10FFFF}}]*{WORD}"),
                                   F.lit(0))
-    rest = F.regexp_extract("text", r"[\x00-/:-@\[-`{-\x7F]*\z", 0)
+    rest = F.regexp_extract(body, r"[\x00-/:-@\[-`{-\x7F]*\z", 0)
     left = F.filter(pieces, lambda _, i: ~F.exists(
-        "leak.spans", lambda span: (i >= span["start"]) & (i < span["end"])))
-    text = F.when(F.col("leak.n_hit") > 0, F.concat(F.array_join(left, ""), rest)).otherwise(
-        F.col("text"))
-    return mark(docs, benchmark, window).withColumn("text", text).select(*docs.columns)
+        "mark.spans", lambda span: (i >= span["start"]) & (i < span["end"])))
+    cut = F.when(F.col("mark.n_hit") > 0, F.concat(F.array_join(left, ""), rest)).otherwise(body)
+    marked = mark(docs, benchmark, window).toDF(*carried.rows.columns, "mark")
+    return marked.select(*(cut.alias(name) if name == "text" else column
+                           for name, column in zip(docs.columns, carried.columns())))
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
