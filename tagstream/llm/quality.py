@@ -18,7 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm.columns import Carried
+from tagstream.llm.columns import Carried, passing
+from tagstream.sources.topics import decoded_once
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -158,12 +159,14 @@ def judge(docs: DataFrame, base: Sequence[Threshold] = BASE_THRESHOLDS,
         F.array_compact(F.array(*named)).alias("broken"))
     judged = judged.withColumn("verdict", verdict)
     kept = (F.size("verdict.broken") == 0).alias("kept")
-    return judged.select(*carried.columns(), F.struct("verdict.*", kept).alias("verdict"))
+    # A filter on the verdict stays above a generator; below it, each use would measure anew.
+    return judged.select(*carried.columns(), decoded_once(
+        F.struct("verdict.*", kept).alias("verdict")))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that break no rule, with their columns as they were."""
-    return judge(docs).filter("verdict.kept").select(*docs.columns)
+    return passing(docs, judge(docs), lambda verdict: verdict["kept"])
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
