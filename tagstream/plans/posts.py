@@ -5,7 +5,7 @@ over a large topic, decode it once per landing into Parquet, partitioned by
 the UTC date of the event time (posts without one land in the null
 partition), and run the DataFrame-level operators on the table: queries
 then read only the columns they use and the dates they filter on.
-:func:`use_posts_table` points every batch report of a session at it.
+:func:`use_posts_table` points a session's batch reports over that topic at it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.times import parse_event_time
 from tagstream.sources.tables import ENRICHED_TOPIC, read_table
-from tagstream.sources.topics import POSTS_TABLE_CONF, enriched_posts
+from tagstream.sources.topics import enriched_posts, posts_table_setting
 
 DATE_PARTITION = "event_date"
 
@@ -29,7 +29,8 @@ def posts_table_rows(topic: DataFrame) -> DataFrame:
 def materialize_posts(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the decoded posts of the landed enriched topic to a new folder."""
     rows = posts_table_rows(read_table(spark, base_dir, ENRICHED_TOPIC))
-    (rows.repartition(DATE_PARTITION).write.mode("errorifexists")
+    # Rebalancing gathers a day's posts, and splits a day that is too large for one task.
+    (rows.hint("rebalance", DATE_PARTITION).write.mode("errorifexists")
      .partitionBy(DATE_PARTITION).parquet(out_path))
 
 
@@ -38,9 +39,12 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def use_posts_table(spark: SparkSession, path: str | None) -> None:
-    """Make batch reports of this session read the table at ``path`` (None: the topic)."""
+def use_posts_table(spark: SparkSession, base_dir: str, path: str | None) -> None:
+    """Make this session's batch reports over ``base_dir`` read the table at ``path``.
+
+    With None they read the topic again.  Reports over other folders are not affected.
+    """
     if path is None:
-        spark.conf.unset(POSTS_TABLE_CONF)
+        spark.conf.unset(posts_table_setting(base_dir))
     else:
-        spark.conf.set(POSTS_TABLE_CONF, path)
+        spark.conf.set(posts_table_setting(base_dir), path)

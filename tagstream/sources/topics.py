@@ -119,20 +119,23 @@ def decode_enriched(topic: DataFrame, fields: Sequence[str] | None = None) -> Da
                           (~F.col("_object")).alias("malformed"))
 
 
-# Session setting naming a materialized posts table (see tagstream.plans.posts);
-# when set, batch reports read it instead of decoding the enriched topic.
-POSTS_TABLE_CONF = "tagstream.postsTable"
+def posts_table_setting(base_dir: str) -> str:
+    """The session setting that names a folder's materialized posts table.
+
+    When set, batch reports over the folder read the table instead of decoding the topic.
+    """
+    return f"tagstream.postsTable.{base_dir.rstrip('/')}"
 
 
 def posts_source(spark: SparkSession, base_dir: str,
                  fields: Sequence[str] | None = None) -> DataFrame:
     """Decodable enriched posts for a batch report, decoding only ``fields``.
 
-    Reads the materialized posts table named by ``tagstream.postsTable``
-    when the session sets it, so many reports share one decoding pass;
-    otherwise decodes the landed enriched topic.
+    Reads the folder's materialized posts table when the session names one
+    (see :func:`posts_table_setting`), so many reports share one decoding
+    pass; otherwise decodes the landed enriched topic.
     """
-    table = spark.conf.get(POSTS_TABLE_CONF, None)
+    table = spark.conf.get(posts_table_setting(base_dir), None)
     if table:
         names = [f.name for f in post_schema(fields).fields]
         return spark.read.parquet(table).select(*MESSAGE_COLUMNS, "key", *names)

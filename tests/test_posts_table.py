@@ -36,11 +36,11 @@ def test_table_holds_every_decodable_message(spark, sf001, posts_path):
 @pytest.mark.parametrize("report", REPORTS, ids=[r.__name__ for r in REPORTS])
 def test_report_reads_the_posts_table(spark, sf001, posts_path, report):
     expected = spark_rows(report(spark, sf001))
-    use_posts_table(spark, posts_path)
+    use_posts_table(spark, sf001, posts_path)
     try:
         got = spark_rows(report(spark, sf001))
     finally:
-        use_posts_table(spark, None)
+        use_posts_table(spark, sf001, None)
     assert got == expected
 
 
@@ -48,13 +48,22 @@ def test_reports_scan_the_table_not_the_topic(spark, sf001, posts_path):
     import contextlib
     import io
 
-    use_posts_table(spark, posts_path)
+    use_posts_table(spark, sf001, posts_path)
     try:
         out = io.StringIO()
         with contextlib.redirect_stdout(out):
             trending.trending_hashtags(spark, sf001).explain()
     finally:
-        use_posts_table(spark, None)
+        use_posts_table(spark, sf001, None)
     plan = out.getvalue()
     assert posts_path in plan and "enriched_topic" not in plan
     assert "from_json" not in plan
+
+
+def test_other_folders_keep_their_own_posts(spark, sf001, odd_dir, posts_path):
+    expected = spark_rows(activity.type_counts(spark, odd_dir))
+    use_posts_table(spark, sf001, posts_path)
+    try:
+        assert spark_rows(activity.type_counts(spark, odd_dir)) == expected
+    finally:
+        use_posts_table(spark, sf001, None)
