@@ -15,20 +15,13 @@ from pyspark.sql import functions as F
 
 
 def first_arrivals(messages: DataFrame, key: str = "id",
-                   order: tuple[str, ...] = ("timestamp", "partition", "offset"),
-                   extra_aggs: tuple = ()) -> DataFrame:
-    """One row per non-null ``key``: the columns of its earliest message.
-
-    ``extra_aggs`` are further aggregate columns over all messages of the id.
-    """
+                   order: tuple[str, ...] = ("timestamp", "partition", "offset")) -> DataFrame:
+    """One row per non-null ``key``: the columns of its earliest message."""
     payload = [c for c in messages.columns if c not in (key, *order)]
     ranked = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
     agg = (messages.filter(F.col(key).isNotNull())
-           .groupBy(key)
-           .agg(F.min(ranked).alias("_first"), *extra_aggs))
-    rest = [c for c in agg.columns if c not in (key, "_first")]
-    return agg.select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *payload)],
-                      *rest)
+           .groupBy(key).agg(F.min(ranked).alias("_first")))
+    return agg.select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *payload)])
 
 
 def latest_versions(messages: DataFrame, key: str = "id",

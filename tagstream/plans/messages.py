@@ -52,11 +52,9 @@ def dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     ``versions`` counts distinct content values, a null content counting as one.
     """
     posts = _identified(spark, base_dir).drop("topic", "key")
-    null_version = F.max(F.col("content").isNull().cast("int"))
-    firsts = first_arrivals(posts, extra_aggs=(
-        F.count(F.lit(1)).alias("copies"),
-        (F.count_distinct("content") + null_version).cast("long").alias("versions")))
-    return firsts.select("id", "content", "sendTime", "sendTimePersian", "senderName",
+    versions = (posts.groupBy("id", "content").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("id").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")))
+    return first_arrivals(posts).join(versions, "id").select("id", "content", "sendTime", "sendTimePersian", "senderName",
                          "senderUsername", "type", "hashtags",
                          F.col("timestamp").alias("first_arrival"), "copies", "versions")
 
