@@ -16,7 +16,12 @@ from tagstream.plans.trending import timed_posts
 from tagstream.sinks.tsv import read_archive
 from tagstream.sources.tables import read_table
 from tagstream.sources.topics import TOPIC_SCHEMA
-from tagstream.streaming.jobs import archive_rows, start_archive, start_trending
+from tagstream.streaming.jobs import (
+    archive_rows,
+    start_archive,
+    start_trending,
+    start_trending_append,
+)
 from tagstream.streaming.runs import (
     append_to_files,
     complete_to_folder,
@@ -162,3 +167,61 @@ def test_activity_sql_over_a_stream_equals_batch(spark, sf001):
     run_to_end(complete_to_folder(result, f"{work}/result", f"{work}/ck"))
     assert spark_rows(read_complete_result(spark, f"{work}/result")) == spark_rows(
         activity.user_daily_activity(spark, sf001))
+
+
+def test_append_mode_emits_each_window_once_over_a_restart(spark):
+    # Made-up messages: forty posts with one tag at each of three times.
+    work = _work()
+    landing = f"{work}/landing"
+
+    def land(hour: int, first: int) -> None:
+        rows = []
+        for i in range(first, first + 40):
+            value = json.dumps({"id": str(i), "content": "#a", "hashtags": ["a"],
+                                "sendTime": f"2024-03-01T{hour}:05:00Z"})
+            rows.append((str(i).encode(), value.encode(), "t", 0, i,
+                         dt.datetime(2024, 3, 1, hour, 6), 0))
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        run_to_end(start_trending_append(topic_stream(spark, landing), f"{work}/out", f"{work}/ck"))
+
+    def emitted() -> list:
+        return [r.window_start for r in spark.read.parquet(f"{work}/out").collect()]
+
+    land(10, 0)
+    land(14, 100)
+    first = emitted()
+    land(18, 200)
+    both = emitted()
+    assert first and len(both) == 2 * len(first) == len(set(both))
+    assert set(first) < set(both)
+
+
+def test_dedup_stream_counts_copies_once(spark):
+    from tagstream.streaming.jobs import dedup_trending_stream
+
+    # Made-up posts: each of three ids is published twice, within the watermark.
+    work = _work()
+    rows = [(None, json.dumps({"id": str(i % 3), "content": "#a", "hashtags": ["a"],
+                               "sendTime": "2024-03-01T10:05:00Z"}).encode(), "t", 0, i,
+             dt.datetime(2024, 3, 1, 10, 6), 0) for i in range(6)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{work}/landing")
+    counts = dedup_trending_stream(topic_stream(spark, f"{work}/landing"))
+    run_to_end(complete_to_folder(counts, f"{work}/result", f"{work}/ck"))
+    found = read_complete_result(spark, f"{work}/result").collect()
+    assert found and {row["count"] for row in found} == {3}
+
+
+def test_arrival_delay_quantiles_match_exact_ones(spark, sf001):
+    from tagstream.plans import messages
+
+    exact = messages._delays(spark, sf001).groupBy("event_day").agg(
+        F.sort_array(F.collect_list(F.col("delay_us") / 1e6)).alias("delays"))
+    delays = {row.event_day: row.delays for row in exact.collect()}
+    found = messages.approx_arrival_delay_quantiles(spark, sf001).collect()
+    assert {row.event_day for row in found} == set(delays)
+    for row in found:
+        own = delays[row.event_day]
+        assert row.messages == len(own)
+        for share, value in ((0.5, row.p50_delay_s), (0.95, row.p95_delay_s)):
+            below, upto = sum(x < value for x in own), sum(x <= value for x in own)
+            assert below - 1 <= share * len(own) <= upto + 1
