@@ -11,7 +11,8 @@ from typing import NamedTuple
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+[^>]*)(?:>|\Z)"""
     r"""|<[!?/][^>]*(?:>|\Z)""", re.DOTALL)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# An attribute's name, and its value in double, single or no quotes.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -24,16 +25,22 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes plainte
 LEFT_OUT = frozenset(
     "head script style template noscript iframe object svg math canvas audio video map nav footer "
     "aside form button select input textarea dialog menu noembed noframes title".split())
-# Names, in class, id or role, of parts beside the text.
+# Names, in class, id or role, of parts beside the text.  Only a whole name tells: "sidebar" and
+# "comments-area" do, "has-sidebar" and "comments-open" speak of the element in another way.
 ASIDE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense adslot banner breadcrumb "
     "breadcrumbs comment comments commentlist complementary contentinfo cookie cookies copyright "
-    "dialog disclaimer disqus footer form gdpr hidden masthead menu menubar modal nav navbar "
+    "dialog disclaimer disqus footer form gdpr masthead menu menubar modal nav navbar "
     "navigation newsletter notice notices notification overlay pager pagination popup promo "
     "promoted promotion recommended related replies reply respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe subscription toolbar widget widgets "
     "alert consent discussion reviews feedback topbar".split())
-NAME_PART = re.compile(r"[a-z]+|[0-9]+")
+COMMENT_NAMES = frozenset("comment comments reply".split())
+# Words that may stand in such a name and leave its meaning.
+PLACE_WORDS = frozenset(
+    "site main primary secondary top bottom area section list box block bar container wrapper wrap "
+    "inner slot unit links buttons icons posts articles stories".split())
+NAME_PART = re.compile(r"[a-z]{2,}")
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 # A start tag ends an open element of these, up to the nearest of the others.
@@ -58,20 +65,33 @@ class _Element(NamedTuple):
     article: bool
 
 
-def _beside(name: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether an element stands beside the text, and its first class for the path."""
-    first, beside = "", name in LEFT_OUT or (name == "header" and not in_article)
-    for kind, *values in ATTRIBUTE.findall(attributes) if "=" in attributes else ():
-        value = "".join(values)
-        if kind.lower() == "class":
+def _names_one(value: str, parts: frozenset[str]) -> bool:
+    """Whether one of the names in an attribute's value is, as a whole, that of such a part."""
+    for name in value.split():
+        words = set(NAME_PART.findall(CAMEL.sub(" ", name).lower()))
+        if not words.isdisjoint(parts) and words <= parts | PLACE_WORDS:
+            return True
+    return False
+
+
+def _beside(name: str, attributes: str, top: _Element) -> tuple[bool, str]:
+    """Whether an element below ``top`` stands beside the text, and its first class for the path."""
+    first, beside = "", name in LEFT_OUT or (name == "header" and not top.article)
+    if name == "form" and top.name in ("", "html", "body"):
+        beside = False  # some sites put the whole page into one form
+    for kind, *values in ATTRIBUTE.findall(attributes):
+        kind, value = kind.lower(), "".join(values)
+        if kind == "class":
             first = value.split(" ")[0]
-        if name not in ("html", "body", "article", "main") or kind.lower() == "role":
-            words = NAME_PART.findall(CAMEL.sub(" ", value).lower())
-            beside |= not ASIDE_NAMES.isdisjoint(words)
-        elif name == "article":
-            beside |= not {"comment", "comments", "reply"}.isdisjoint(
-                NAME_PART.findall(value.lower()))
-    return beside or bool(re.search(r"\bhidden\b", attributes)) and name != "body", first
+        if kind == "role" or (kind in ("class", "id")
+                              and name not in ("html", "body", "article", "main")):
+            beside |= _names_one(value, ASIDE_NAMES)
+        elif kind in ("class", "id") and name == "article":
+            beside |= _names_one(value, COMMENT_NAMES)
+        elif name not in ("html", "body"):
+            beside |= (kind == "hidden" and value.lower() != "until-found"
+                       or kind == "aria-hidden" and value.strip().lower() == "true")
+    return beside, first
 
 
 def blocks(page: str) -> list[Block]:
@@ -113,7 +133,7 @@ def blocks(page: str) -> list[Block]:
                     break
             continue
         top = stack[-1]
-        beside, label = _beside(name, tag[3], top.article)
+        beside, label = _beside(name, tag[3], top)
         if name in RAW:
             end = re.compile(rf"</{name}\b", re.I).search(page, at)
             if not (top.hidden or beside):

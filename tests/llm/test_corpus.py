@@ -320,6 +320,23 @@ def test_blocks_leave_out_what_is_beside_the_text():
     assert blocks("") == [] and [block.text for block in blocks('a<b c="x')] == ["a"]
 
 
+@pytest.mark.parametrize("tag", [
+    'div class="elementor-widget"', 'div class="content has-sidebar"', 'div id=hasSidebar',
+    'article class="post comments-open"', 'div style="overflow:hidden"', 'div aria-hidden="false"',
+    'div data-id="comments"', 'div title="hidden menu"', 'form id="aspnetForm"'])
+def test_blocks_keep_text_whose_element_only_mentions_another_part(tag):
+    page = f"<body><{tag}><p>Text</p></{tag.split()[0]}></body>"
+    assert [block.text for block in blocks(page)] == ["Text"]
+
+
+@pytest.mark.parametrize("tag", [
+    'div class="wide sidebar"', "div id=comments-area", 'div class="adSlot-12"', "div hidden",
+    'div aria-hidden="true"', 'div role="navigation"', 'article class="comment"'])
+def test_blocks_leave_out_elements_by_their_whole_name(tag):
+    page = f"<body><p>Text</p><{tag}><p>Other</p></{tag.split()[0]}></body>"
+    assert [block.text for block in blocks(page)] == ["Text"]
+
+
 def test_style_tree_cuts_what_a_site_repeats(spark):
     rows = [(i, f"http://s.example/{i}",
              f"<div class=x1>Same words</div><div class=x2><p>Own {i}<p>Text {i * i}</div>")
