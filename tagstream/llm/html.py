@@ -95,18 +95,15 @@ def _beside(name: str, attributes: str, top: _Element) -> tuple[bool, str]:
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page, without the parts beside the text.
-
-    Where a page marks an ``article`` or ``main`` part, only its blocks count.
-    """
-    found: list[tuple[Block, bool]] = []
+    """The text blocks of a page, without the parts beside the text."""
+    found: list[Block] = []
     stack = [_Element("", "", False, False)]
     buffer: list[str] = []
 
     def flush() -> None:
         if buffer:
             if text := " ".join(unescape("".join(buffer)).split()):
-                found.append((Block(stack[-1].path, text), stack[-1].article))
+                found.append(Block(stack[-1].path, text))
             buffer.clear()
 
     def close(down_to: int) -> None:
@@ -170,5 +167,4 @@ def blocks(page: str) -> list[Block]:
         stack.append(_Element(name, path, top.hidden or beside,
                               top.article or name in ("article", "main")))
     flush()
-    marked = any(article for _, article in found)
-    return [block for block, article in found if article or not marked]
+    return found

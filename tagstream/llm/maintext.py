@@ -4,8 +4,9 @@ Each page is split into blocks, without the parts that its markup names as
 menus, adverts, comments and the like.  The pages of a host are then merged
 into one tree of branches, which finds the parts that only repetition gives
 away.  A branch is important if its contents differ between pages, or if its
-pages lay it out in different ways; both are measured as entropies.  Branches
-of low importance are cut from each page.
+pages lay it out in different ways; both are measured as entropies.  Where a
+site marks its texts as ``article`` or ``main``, branches beside these marks
+count less.  Branches of low importance are cut from each page.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from tagstream.session import ensure_checkpoint_dir, new_work_dir
 LEAST_PAGES = 10
 #: Branches below this importance, which lies between 0 and 1, are cut.
 LEAST_IMPORTANCE = 0.2
+#: What a branch beside all marks loses of its importance if the marks hold all texts of its site.
+#: What differs from page to page stays, however a site sets its marks.
+UNMARKED_LOSS = 0.5
+MARKED = r"/(article|main)(\.|/|$)"
 #: Beyond so many bytes of branches to cut, pages are shuffled to them instead.
 BROADCAST_BYTES = 32 << 20
 
@@ -78,7 +83,9 @@ def low_branches(parsed: DataFrame, least_pages: int = LEAST_PAGES,
     A text in ``n`` of a branch's ``m`` pages has entropy log n / log m, and a
     branch's content importance is 1 less the mean of its texts.  Its layout
     importance is the entropy of the sequences of blocks that its pages have
-    there.  Copies of a page count once.
+    there.  The larger of both counts, less up to ``UNMARKED_LOSS`` of it for a
+    branch without marked texts, by the share of the site's texts that is
+    marked.  Copies of a page count once.
     """
     # Copies are found by narrow rows; texts take part as hashes.
     firsts = parsed.groupBy("host", "content").agg(F.min("page_id").alias("page_id"))
@@ -92,19 +99,29 @@ def low_branches(parsed: DataFrame, least_pages: int = LEAST_PAGES,
     leaves = texts.groupBy("host", "leaf").agg(
         F.sum(F.log("n")).alias("logs"), F.count("*").alias("texts"))
     steps = F.split("leaf", "/")
-    contents = (leaves.select("host", "logs", "texts", F.explode(F.transform(
+    marked = F.when(F.col("leaf").rlike(MARKED), F.col("texts")).otherwise(0).alias("marked")
+    contents = (leaves.select("host", "logs", "texts", marked, F.explode(F.transform(
         F.sequence(F.lit(2), F.greatest(F.size(steps), F.lit(2))),
         lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))).alias("branch"))
-        .groupBy("host", "branch").agg(F.sum("logs").alias("logs"), F.sum("texts").alias("texts")))
+        .groupBy("host", "branch").agg(*(F.sum(x).alias(x) for x in ("logs", "texts", "marked"))))
     laid = (once.select("host", F.explode("page.layouts").alias("at"))
             .groupBy("host", "at.branch", "at.layout").agg(F.count("*").alias("n")))
     sites = laid.groupBy("host", "branch").agg(
         F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("spread"))
     layout = (F.log("m") - F.col("spread") / F.col("m")) / F.log("m")
     content = 1 - F.col("logs") / F.col("texts") / F.log("m")
-    return (sites.filter(F.col("m") >= least_pages).join(contents, ["host", "branch"])
-            .filter(F.greatest(layout, content) < least_importance)
-            .groupBy(F.col("host").alias("site")).agg(F.collect_set("branch").alias("paths")))
+    judged = sites.filter(F.col("m") >= least_pages).join(contents, ["host", "branch"]).select(
+        "host", "branch", "texts", "marked", F.greatest(layout, content).alias("importance"))
+    outermost = F.size(F.split("branch", "/")) == 2
+    may_be_low = F.col("importance") * (1 - UNMARKED_LOSS) < least_importance
+    low = judged.groupBy(F.col("host").alias("site")).agg(
+        (F.sum(F.when(outermost, F.col("marked")))
+         / F.sum(F.when(outermost, F.col("texts")))).alias("share"),
+        F.collect_list(F.when(may_be_low, F.struct("branch", "marked", "importance"))).alias("all"))
+    loss = F.coalesce("share", F.lit(0)) * UNMARKED_LOSS
+    paths = F.transform(F.filter("all", lambda x: x["importance"] * F.when(
+        x["marked"] == 0, 1 - loss).otherwise(1) < least_importance), lambda x: x["branch"])
+    return low.select("site", paths.alias("paths")).filter(F.size("paths") > 0)
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -348,6 +348,26 @@ def test_style_tree_cuts_what_a_site_repeats(spark):
     assert maintext.main_text(pages.limit(0)).count() == 0
 
 
+def test_marks_are_evidence_and_no_switch(spark):
+    teaser = "<article class=card><p>Read this too</article>"
+    rows = [(i, f"http://plain.example/{i}", f"<body><div class=text><p>Own {i}</div>{teaser}")
+            for i in range(30)]
+    # A box with one of four texts is cut where a site marks its texts, and stays where it does not.
+    box = "<div class=box>Box {}</div>"
+    rows += [(100 + i, f"http://{tag}.example/{i}",
+              f"<body><{tag}><p>Own {i}<p>Text {i}</{tag}>{box.format(i % 4)}")
+             for tag in ("main", "section") for i in range(64)]
+    rows.append((0, "http://small.example/", f"<body><div><p>Alone</div>{teaser}"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn(
+        "page_id", F.monotonically_increasing_id())
+    found = {row.url: row.text for row in maintext.main_text(pages).collect()}
+    assert found == {
+        f"http://plain.example/{i}": f"Own {i}" for i in range(30)} | {
+        f"http://main.example/{i}": f"Own {i}\nText {i}" for i in range(64)} | {
+        f"http://section.example/{i}": f"Own {i}\nText {i}\nBox {i % 4}" for i in range(64)} | {
+        "http://small.example/": "Alone\nRead this too"}
+
+
 def test_only_maximal_conversations_stay(spark):
     # Turns of invented chats: 1 begins 2, 3 repeats 2, and 4 differs in its last turn.
     chats = {1: "ab", 2: "abc", 3: "abc", 4: "abd", 5: "x"}
