@@ -25,18 +25,24 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German and Spanish, and of languages written in the
+# same letters that share few with them: Indonesian and Malay, Swahili, Basque and Albanian.
 STOP_WORDS = (
     "a and are as at be by for from in is it not of on or that the this to was with you "
     "au avec ce dans de des du elle en est et il la le les ne par pas pour que qui se sur un une "
     "als auf das dem den der die ein eine für ich im ist mit nicht sich sie und von zu "
-    "al como con del el es las lo los más no para por se su una y"
+    "al como con del el es las lo los más no para por se su una y "
+    "yang dan di dengan untuk ini itu ya wa na kwa ni katika eta da ez dhe të në që"
 ).split()
+# The letters of these languages.  A text with a larger share of others is in another language,
+# whose function words are not known.
+LETTERS = "A-Za-zÀÂÄÆÇÈÉÊËÎÏÔÖŒÙÛÜŸÁÍÓÚÑàâäæçèéêëîïôöœùûüÿáíóúñßẞ"
+MOST_OTHER_LETTERS = 0.01
 
 
 class Threshold(NamedTuple):
     """One rule: ``measure`` must lie in [``least``, ``most``] in texts of ``from_words`` words or
-    more."""
+    more.  A text without the measure passes."""
 
     name: str
     measure: str
@@ -108,7 +114,10 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
 
 def measure(docs: DataFrame, text: Column) -> DataFrame:
     """Add the counts of each text and the ratios that thresholds bound, as ``counts`` and
-    ``measures``."""
+    ``measures``.
+
+    Texts in a language that ``STOP_WORDS`` does not cover have no share of stop words.
+    """
     body = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))
     counted = docs.withColumn("counts", F.struct(words_of(text).alias("words"),
@@ -122,6 +131,7 @@ def measure(docs: DataFrame, text: Column) -> DataFrame:
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"),
         F.size(F.filter(words, lambda word: F.lower(word).isin(STOP_WORDS))).alias("n_stop_words"),
+        F.length(F.regexp_replace(body, rf"[\P{{L}}{LETTERS}]+", "")).alias("n_other_letters"),
     ))
     n = F.col("counts")
     per_word = F.greatest(n["n_words"], F.lit(1))
@@ -131,7 +141,8 @@ def measure(docs: DataFrame, text: Column) -> DataFrame:
         (n["word_chars"] / per_word).alias("mean_word_chars"),
         (n["n_symbols"] / per_word).alias("symbols_per_word"),
         (n["n_dup_lines"] / F.greatest(n["n_lines"], F.lit(1))).alias("duplicate_line_share"),
-        (n["n_stop_words"] / per_word).alias("stop_word_share"),
+        F.when(n["n_other_letters"] <= MOST_OTHER_LETTERS * n["word_chars"],
+               n["n_stop_words"] / per_word).alias("stop_word_share"),
     ))
 
 
@@ -143,7 +154,7 @@ def broken(rule: Threshold) -> Column:
         outside |= value < rule.least
     if rule.most is not None:
         outside |= value > rule.most
-    return outside & (F.col("measures.n_words") >= rule.from_words)
+    return F.coalesce(outside, F.lit(False)) & (F.col("measures.n_words") >= rule.from_words)
 
 
 def judge(docs: DataFrame, base: Sequence[Threshold] = BASE_THRESHOLDS,

@@ -96,6 +96,23 @@ def test_quality_counts(docs, texts, none, loose):
     assert quality.judge(loose).count() == 6
 
 
+def test_stop_words_are_asked_only_of_languages_they_cover(spark):
+    # Made-up word orders of real words; the last two are lists of keywords.
+    own = {"ru": "мы не знаем что будет завтра но город живёт и люди идут домой",
+           "el": "δεν ξέρουμε τι θα γίνει αύριο και οι άνθρωποι πάνε στο σπίτι",
+           "fa": "ما نمی‌دانیم فردا چه می‌شود و مردم به خانه می‌روند",
+           "ar": "نحن لا نعرف ماذا سيحدث غدا والناس يذهبون إلى البيت",
+           "lt": "mes nežinome kas bus rytoj ir žmonės eina į namus per miestą",
+           "id": "kami tidak tahu apa yang terjadi besok dan orang pulang ke rumah",
+           "en keys": "cheap shoes buy online discount price best offer sale brand store",
+           "de keys": "günstig schuhe kaufen rabatt preis angebot größe marke laden"}
+    chance = random.Random(4)
+    rows = [(name, " ".join(chance.choices(text.split(), k=150))) for name, text in own.items()]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    broken = {row.doc_id: row.verdict.broken for row in quality.judge(docs).collect()}
+    assert broken == {name: ["few_stop_words"] if "keys" in name else [] for name in own}
+
+
 def test_simhash_groups_match_all_pairs(docs, texts, none, loose):
     prints = {i: simhash.fingerprint((text or "").encode(), 3) for i, text in texts.items()}
     groups = {i: i for i in texts}
