@@ -183,8 +183,8 @@ def keep_one_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFra
 
     A document is told by its ``doc_id`` and text, so rows that share an id but
     not the text are judged each on its own.  A group without any id keeps one
-    text.  Rows that repeat both the id and the text of a kept document are that
-    document, and all of them stay.
+    text.  Of rows that repeat both the id and the text of a kept document, one
+    stays.
     """
     rows = _with_first(docs, shingle_words, max_bits, "doc_id", "text")
     first = F.col("id").eqNullSafe(F.col("first.id")) & (
@@ -193,7 +193,12 @@ def keep_one_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFra
     carried = Carried(docs)
     other = carried["doc_id"].eqNullSafe(F.col("id")) & (
         F.xxhash64(carried["text"]) == F.col("text_key"))
-    return carried.rows.join(others, other, "left_anti").select(*carried.columns())
+    kept = carried.rows.join(others, other, "left_anti")
+    # Whole texts are dealt out only if a kept document is there more than once.
+    if not rows.filter(first).groupBy("id", "text_key").count().filter("count > 1").isEmpty():
+        kept = (kept.withColumns({"id": carried["doc_id"], "text_key": F.xxhash64(carried["text"])})
+                .dropDuplicates(["id", "text_key"]))
+    return kept.select(*carried.columns())
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

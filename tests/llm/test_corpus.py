@@ -131,9 +131,11 @@ def test_one_document_stays_of_each_group_where_ids_repeat(spark, texts):
     rows = [(1, texts[0]), (7, texts[0]), (7, texts[1]), (None, texts[1]), (None, texts[2]),
             (None, texts[2] + " "), (8, texts[3]), (8, texts[3])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = {(row.doc_id, (row.text or "").strip()) for row in
-            simhash.keep_one_each(docs, 3, 2).collect()}
-    assert kept == {(1, texts[0]), (7, texts[1]), (None, texts[2]), (8, texts[3])}
+    kept = Counter((row.doc_id, (row.text or "").strip()) for row in
+                   simhash.keep_one_each(docs, 3, 2).collect())
+    assert kept == Counter([(1, texts[0]), (7, texts[1]), (None, texts[2]), (8, texts[3])])
+    again = docs.limit(0).union(spark.createDataFrame([(None, texts[4])] * 50, docs.schema))
+    assert [tuple(row) for row in simhash.keep_one_each(again, 3, 2).collect()] == [(None, texts[4])]
 
 
 def test_filters_take_any_column_names(spark, texts):
