@@ -40,8 +40,7 @@ CROSSING = re.compile(rb"[^ \t-\r]([ \t-\r])")
 SPACE = "▁"  # how pieces write a blank
 CHARACTER_BYTES = {chr(BYTE_CHARACTERS.get(byte, byte)): byte for byte in range(256)}
 
-COLUMNS = ("doc_id string, block long, n_a long, n_b long, n_groups long, groups_sha256 string, "
-           "links array<long>")
+COLUMNS = ["doc_id", "block", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
 
 
 def align(a_sizes: Sequence[int], b_sizes: Sequence[int]) -> list[tuple[int, int]]:
@@ -51,25 +50,27 @@ def align(a_sizes: Sequence[int], b_sizes: Sequence[int]) -> list[tuple[int, int
     return [(a_ends[end], b_ends[end]) for end in sorted(a_ends.keys() & b_ends.keys())]
 
 
-def expand(a: Sequence[int], b: Sequence[int], a_sizes: Sequence[int],
-           b_sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The pairs of ids of one group that share a byte."""
+def expand(a_sizes: Sequence[int], b_sizes: Sequence[int]) -> list[tuple[int, int]]:
+    """The pairs of tokens of one group that share a byte, by their numbers."""
     i = j = 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    while True:
-        yield a[i], b[j]
-        if a_end == b_end:
-            return
-        if a_end < b_end:
+    pairs, ahead = [(0, 0)], a_sizes[0] - b_sizes[0]  # bytes by which the first list is ahead
+    while ahead:
+        if ahead < 0:
             i += 1
-            a_end += a_sizes[i]
+            ahead += a_sizes[i]
         else:
             j += 1
-            b_end += b_sizes[j]
+            ahead -= b_sizes[j]
+        pairs.append((i, j))
+    return pairs
 
 
 class Part(NamedTuple):
-    """Aligned tokens: how many of each, the groups as text, and links as 64-bit ``a << 32 | b``."""
+    """Aligned tokens: how many of each, the groups as text, and links as 64-bit codes.
+
+    A pair of ids has the code ``a * pieces + b``, where ``pieces`` is the size of the second
+    vocabulary.
+    """
 
     n_a: int
     n_b: int
@@ -93,6 +94,7 @@ class Aligner:
         names = map(self.first.id_to_token, range(self.first.get_vocab_size()))
         self.a_pieces = [bytes(map(CHARACTER_BYTES.get, name)) if name and all(
             character in CHARACTER_BYTES for character in name) else b"" for name in names]
+        self.blank = self.second.piece_to_id(SPACE)
         self.b_pieces = [self._piece(i) for i in range(len(self.second))]
         self.crossing = {chr(found[0]) for piece in self.b_pieces for found in CROSSING.findall(piece)}
         self.max_parts = max_parts
@@ -103,29 +105,31 @@ class Aligner:
         return (bytes([int(name[3:5], 16)]) if self.second.is_byte(i)
                 else name.replace(SPACE, " ").encode())
 
-    def _second_ids(self, part: str) -> list[int]:
-        """Ids of a part; the blank that the library sets before it stands for its own, if any."""
-        if part == " ":
-            return [self.second.piece_to_id(SPACE)]
-        own = part.startswith(" ")
-        return self.second.encode(part[own:], num_threads=1)[not own:]
+    def _ids(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        """Both ids of each part; a blank is always set before a piece, and stands for its own."""
+        first = self.first.encode_batch_fast(parts, add_special_tokens=False)
+        second = self.second.encode([part.removeprefix(" ") for part in parts], num_threads=1)
+        for part, a, b in zip(parts, first, second):
+            yield a.ids, (b or [self.blank]) if part[0] == " " else b[1:]
 
-    def _align(self, part: str, a: list[int]) -> Part | None:
+    def _align(self, part: str, a: list[int], b: list[int]) -> Part | None:
         """A part's alignment; null if a tokenizer changes its bytes."""
-        b = self._second_ids(part)
         a_bytes, b_bytes = [self.a_pieces[i] for i in a], [self.b_pieces[i] for i in b]
         if not b"".join(a_bytes) == b"".join(b_bytes) == part.encode():
             return None
         a_sizes, b_sizes = list(map(len, a_bytes)), list(map(len, b_bytes))
-        groups, links = [], array("q")
+        groups, links, width = [], [], len(self.b_pieces)
         i = j = 0
         for i_end, j_end in align(a_sizes, b_sizes):
-            own_a, own_b = a[i:i_end], b[j:j_end]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            links.extend(x << 32 | y for x, y in expand(
-                own_a, own_b, a_sizes[i:i_end], b_sizes[j:j_end]))
+            if i_end - i == 1 == j_end - j:
+                groups.append(f"{a[i]}|{b[j]}")
+                links.append(a[i] * width + b[j])
+            else:
+                groups.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
+                links += [a[i + x] * width + b[j + y]
+                          for x, y in expand(a_sizes[i:i_end], b_sizes[j:j_end])]
             i, j = i_end, j_end
-        return Part(len(a), len(b), ";".join(groups), links.tobytes())
+        return Part(len(a), len(b), ";".join(groups), array("q", links).tobytes())
 
     def parts(self, text: str) -> list[Part]:
         """The aligned parts of a text; none if it is empty or a tokenizer changes its bytes."""
@@ -133,14 +137,13 @@ class Aligner:
             return []
         whole = " " + text
         if OTHER_SPACE.search(text) or any(character in whole for character in self.crossing):
-            part = self._align(whole, self.first.encode(whole, add_special_tokens=False).ids)
+            part = self._align(whole, *next(self._ids([whole])))
             return [part] if part else []
         if len(self.known) > self.max_parts:
             self.known = {}
         own = PART.findall(whole)
         if new := list(set(own).difference(self.known)):
-            ids = self.first.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((part, self._align(part, one.ids)) for part, one in zip(new, ids))
+            self.known.update((part, self._align(part, *ids)) for part, ids in zip(new, self._ids(new)))
         found = [self.known[part] for part in own]
         return [] if None in found else found
 
@@ -169,20 +172,23 @@ def linked(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> Data
                         row.doc_id, row.part << 32 | block, sum(part.n_a for part in parts),
                         sum(part.n_b for part in parts), groups.count("|"),
                         sha256(groups.encode()).hexdigest() if parts else "", links))
-                yield pd.DataFrame(found, columns=[name.split()[0] for name in COLUMNS.split(", ")])
+                yield pd.DataFrame(found, columns=COLUMNS)
 
     named = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text",
                         F.spark_partition_id().cast("long").alias("part"))
-    return named.mapInPandas(rows, COLUMNS)
+    own = aligner(byte_vocabulary, piece_vocabulary)
+    code = "int" if len(own.a_pieces) * len(own.b_pieces) < 1 << 31 else "long"
+    return named.mapInPandas(rows, "doc_id string, block long, n_a long, n_b long, n_groups long, "
+                                   f"groups_sha256 string, links array<{code}>")
 
 
-def pair_counts(links: DataFrame) -> DataFrame:
+def pair_counts(links: DataFrame, pieces: int) -> DataFrame:
     """Per ``block`` and ``pair``: ``docs`` of the whole corpus that link the pair, and whether it is
     ``best``, that is, no other pair with the same first id is linked by more."""
     own = (links.select("block", F.explode(F.array_distinct("links")).alias("pair"))
            .groupBy("block", "pair").agg(F.count("*").alias("n")).checkpoint())
     total = own.groupBy("pair").agg(F.sum("n").alias("docs")).checkpoint()
-    first = F.shiftright("pair", 32)
+    first = F.expr(f"pair div {pieces}")
     most = total.groupBy(first.alias("first")).agg(F.max("docs").alias("most"))
     judged = total.withColumn("first", first).join(most, "first").select(
         "pair", "docs", (F.col("docs") == F.col("most")).alias("best"))
@@ -203,6 +209,7 @@ def alignments(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) ->
     stored = new_work_dir(spark, "token-links")
     linked(docs, byte_vocabulary, piece_vocabulary).write.parquet(stored)
     links = spark.read.parquet(stored)
+    pieces = len(aligner(byte_vocabulary, piece_vocabulary).b_pieces)
 
     def scored(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         counts = counts.sort_values("pair")
@@ -213,7 +220,7 @@ def alignments(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) ->
             count_sum=[int(docs[own].sum()) for own in at])
 
     kind = docs.schema["doc_id"].dataType
-    found = links.groupBy("block").cogroup(pair_counts(links).groupBy("block")).applyInPandas(
+    found = links.groupBy("block").cogroup(pair_counts(links, pieces).groupBy("block")).applyInPandas(
         scored, "doc_id string, n_a long, n_b long, n_groups long, groups_sha256 string, "
                 "n_links long, n_best long, count_sum long")
     return found.select(F.col("doc_id").cast(kind).alias("doc_id"), "n_a", "n_b", "n_groups",
