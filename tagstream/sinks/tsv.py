@@ -88,3 +88,12 @@ def write_archive(df: DataFrame, path: str, mode: str = "append",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def migrate_archive(spark: SparkSession, old_path: str, new_path: str) -> None:
+    """Write the rows of archive files in the older dialect as an archive in the current form.
+
+    The old files stay as they are.  Nothing is written if ``new_path`` exists, so
+    a repeated run cannot add the rows twice.
+    """
+    write_archive(read_archive(spark, old_path, backslash=True), new_path, mode="errorifexists")

@@ -68,6 +68,11 @@ def good_raw_records(topic: DataFrame, fields: Sequence[str] = tuple(POST_FIELDS
     return decode_raw(topic, fields).filter(F.col("reason").isNull()).drop("reason")
 
 
+def payload_field(value: Column, name: str) -> Column:
+    """A field of the ``raw-data`` object in a message's text, as a VARIANT; null if there is none."""
+    return F.from_json(value, f"struct<`{RAW_DATA_KEY}`: struct<`{name}`: variant>>")[RAW_DATA_KEY][name]
+
+
 # DuckDB statement prefix classifying raw-topic messages the same way, used
 # as an independent check: one row per message with its reason (null when good).
 RAW_MESSAGES_SQL = r"""

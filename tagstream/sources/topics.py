@@ -7,8 +7,8 @@ whole feed item.  Values may be truncated, invalid, of another producer or
 not objects at all; such messages are marked ``malformed`` instead of
 failing the job.
 
-Decoding is two JVM-side JSON passes per message: a strict one tells a
-JSON object from anything else, and ``from_json`` under one fixed schema extracts the fields.  A field holding a
+Decoding is one strict JVM-side JSON pass per message, which tells a JSON
+object from anything else and extracts the fields under one fixed schema.  A field holding a
 number, boolean, list or object decodes to its JSON text; ``hashtags`` that
 is not an array of strings decodes to null.  The optimizer prunes the
 ``from_json`` schema down to the fields a query uses.
@@ -57,16 +57,20 @@ MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(text: Column) -> Column:
-    """The fields of a text that is exactly one JSON object, as a map of texts; null otherwise.
+def _with_mark(text: Column, mark: Column) -> Column:
+    """The text as first element of an array, and an object with the mark as second.
 
-    The text is parsed as one field of an object, with its hash as the next.  If
-    anything follows the text's object, the parser does not reach the hash.
+    A text that holds more or less than one JSON value does not leave the mark
+    in second place of two.
     """
-    mark = F.xxhash64(text)
-    both = F.from_json(F.concat(F.lit('{"own":'), text, F.lit(',"mark":'), mark, F.lit("}")),
-                       "own map<string,string>, mark long", STRICT_JSON)
-    return F.when(F.is_valid_utf8(text) & (both["mark"] == mark), both["own"])
+    return F.concat(F.lit("["), text, F.lit(',{"__mark":'), mark, F.lit("}]"))
+
+
+def json_object(text: Column) -> Column:
+    """The fields of a text that is exactly one JSON object, as a map of texts; null otherwise."""
+    mark = F.xxhash64(text).cast("string")
+    both = F.from_json(_with_mark(text, mark), "array<map<string,string>>", STRICT_JSON)
+    return F.when(F.is_valid_utf8(text) & (F.size(both) == 2) & (both[1]["__mark"] == mark), both[0])
 
 
 def is_json_object(text: Column) -> Column:
@@ -106,17 +110,20 @@ def decode_enriched(topic: DataFrame, fields: Sequence[str] | None = None) -> Da
     inside the generator).
     """
     schema = post_schema(fields)
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("__mark", T.LongType())]))
     text = F.col("value").cast("string")
+    mark = F.xxhash64(text)
     decoded = topic.select(
         *MESSAGE_COLUMNS,
         F.col("key").cast("string").alias("key"),
-        decoded_once(is_json_object(text).alias("_object"),
-                     F.from_json(text, schema).alias("_post")),
+        decoded_once(F.when(F.is_valid_utf8(text), mark).alias("_mark"),
+                     F.from_json(_with_mark(text, mark), marked, STRICT_JSON).alias("_both")),
     )
-    post_cols = [F.when(F.col("_object"), F.col(f"_post.{f.name}")).alias(f.name)
+    is_post = F.coalesce((F.size("_both") == 2) & (F.get("_both", F.lit(1))["__mark"] == F.col("_mark"))
+                         & F.get("_both", F.lit(0)).isNotNull(), F.lit(False))
+    post_cols = [F.when(is_post, F.get("_both", F.lit(0))[f.name]).alias(f.name)
                  for f in schema.fields]
-    return decoded.select(*MESSAGE_COLUMNS, "key", *post_cols,
-                          (~F.col("_object")).alias("malformed"))
+    return decoded.select(*MESSAGE_COLUMNS, "key", *post_cols, (~is_post).alias("malformed"))
 
 
 def posts_table_setting(base_dir: str) -> str:

@@ -59,10 +59,13 @@ def enriched_messages(raw: DataFrame) -> DataFrame:
     return to_topic_messages(enrich(good), ENRICHED_FIELDS)
 
 
-def raw_rejects(raw: DataFrame) -> DataFrame:
-    """Raw messages the enrich job rejects, with key and value text and the reason."""
+def raw_rejects(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Raw messages the enrich job rejects, with key and value text and the reason.
+
+    ``more`` names further columns of the messages to keep.
+    """
     return (decode_raw(raw, ()).filter(F.col("reason").isNotNull())
-            .select("partition", "offset", "key", "value", "reason"))
+            .select(*more, "partition", "offset", "key", "value", "reason"))
 
 
 def start_enrich(raw: DataFrame, topic_path: str, quarantine_path: str, checkpoint: str,

@@ -58,7 +58,9 @@ def duckdb_rows(base_dir: str, sql: str) -> Counter:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path += "/*.parquet"
+        if os.path.exists(path) or "*" in path:
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     result = con.execute(sql)
     names = [d[0] for d in result.description]
