@@ -4,15 +4,22 @@ Labelled examples become a prefix tree with counts.  States whose endings and
 next characters are statistically alike are then merged, so that the tree
 turns into a small automaton that generalises to unseen credentials of the
 format.  The automaton gives any string a likelihood per character.
+
+A string must also be far likelier under a format than as an ordinary token.
+That likelihood comes from how characters follow each other in a sample of
+tokens that no one labelled.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
-from math import log, sqrt
+from math import inf, log, sqrt
 
 #: Likelihood of a character that a state has never seen.
 UNSEEN = 1e-4
+#: A credential must be so many times likelier than an ordinary token, as credentials are rare.
+ODDS = 1e6
 
 
 class _State:
@@ -97,30 +104,69 @@ class Format:
         self.arcs = [{character: (log(times / state.total), number[id(target)])
                       for character, (times, target) in state.next.items()} for state in settled]
 
-    def score(self, text: str) -> float:
-        """Mean log likelihood of the characters of ``text`` and its end."""
+    def score(self, text: str, least: float = -inf) -> float:
+        """Mean log likelihood of the characters of ``text`` and its end.
+
+        Once it can only end up below ``least``, the rest is not looked at.
+        """
         total, state, unseen = 0.0, 0, log(UNSEEN)
+        stop = least * (len(text) + 1)
         for character in text:
             gain, state = self.arcs[state].get(character, (unseen, state))
             total += gain
+            if total < stop:
+                return -inf
         return (total + self.ends[state]) / (len(text) + 1)
 
 
+class Ordinary:
+    """How likely a string is as an ordinary token, from pairs of characters; digits count as one."""
+
+    def __init__(self, tokens: Sequence[str], characters: int = 64):
+        pairs = Counter(pair for token in tokens for pair in self._pairs(token))
+        firsts = Counter()
+        for pair, times in pairs.items():
+            firsts[pair[0]] += times
+        self.known = {pair: log((times + 1) / (firsts[pair[0]] + characters))
+                      for pair, times in pairs.items()}
+        self.others = {first: -log(times + characters) for first, times in firsts.items()}
+        self.unknown = -log(characters)
+
+    @staticmethod
+    def _pairs(token: str) -> list[str]:
+        shape = " " + "".join("0" if character.isdigit() else character for character in token) + " "
+        return [shape[i:i + 2] for i in range(len(shape) - 1)]
+
+    def score(self, text: str) -> float:
+        """Mean log likelihood of the characters of ``text`` and its end."""
+        total = sum(self.known.get(pair) or self.others.get(pair[0], self.unknown)
+                    for pair in self._pairs(text)) - log(10) * sum(map(str.isdigit, text))
+        return total / (len(text) + 1)
+
+
 class Detector:
     """Tells strings that look like one of several kinds of labelled credentials.
 
     A fifth of each kind's examples is held back, and a string passes if it
-    scores no worse than all but ``missed`` of those.  Kinds with fewer than
-    ``least`` examples are left out.
+    scores no worse than all but ``missed`` of those, and is ``ODDS`` times
+    likelier under that kind than as one of the ``ordinary`` tokens.  Kinds with
+    fewer than ``least`` examples are left out.  No string shorter than the
+    shortest example of a kind is of that kind.
     """
 
-    def __init__(self, examples: dict[str, Sequence[str]], missed: float = 0.01, least: int = 20):
-        self.formats: list[tuple[Format, float]] = []
+    def __init__(self, examples: dict[str, Sequence[str]], ordinary: Sequence[str] = (),
+                 missed: float = 0.01, least: int = 20):
+        self.ordinary = Ordinary(ordinary)
+        self.formats: list[tuple[Format, float, int]] = []
         for own in examples.values():
             if len(own) >= least:
                 learned = Format([text for i, text in enumerate(own) if i % 5])
                 held = sorted(learned.score(text) for text in own[::5])
-                self.formats.append((learned, held[int(missed * len(held))]))
+                self.formats.append((learned, held[int(missed * len(held))], min(map(len, own))))
 
     def accepts(self, text: str) -> bool:
-        return any(learned.score(text) >= bound for learned, bound in self.formats)
+        for learned, bound, shortest in self.formats:
+            if len(text) >= shortest and (score := learned.score(text, bound)) >= bound:
+                if (score - self.ordinary.score(text)) * (len(text) + 1) >= log(ODDS):
+                    return True
+        return False

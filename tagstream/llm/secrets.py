@@ -2,9 +2,9 @@
 
 Three patterns find credentials by their looks or by the name before them.
 What they find labels a bounded sample, from which the formats of credentials
-are learned (see ``formats``).  Every other long token with letters and digits
-is then scored by its likelihood under those formats, so credentials without a
-telling name are found too.
+are learned (see ``formats``).  Every other token that is as long as the labelled
+ones is then scored by its likelihood under those formats, so credentials without
+a telling name are found too.  Time grows in proportion to the text.
 
 Null and empty texts have no secrets.  Repeated rows are scanned alike.
 """
@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import nsmallest
 from typing import NamedTuple
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +33,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "learned")
 
-#: What may be a credential of a learned format: a long token with a letter and a digit.
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-LETTER_AND_DIGIT = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+#: What may be a credential of a learned format, if it is as long as the format's examples.
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_VALUE)
 
 #: Labelled credentials of each kind from which formats are learned, at most, and their length.
 EXAMPLES, EXAMPLE_CHARS = 2000, 256
+#: Other tokens, at most, that show what ordinary ones look like.
+ORDINARY = 20_000
 MASK = "[secret]"
 
 
@@ -70,30 +73,47 @@ def all_spans(text: str, detector: Detector) -> list[Span]:
         while at < len(ends) and ends[at].start < m.end():
             reached = max(reached, ends[at].end)
             at += 1
-        if m.start() >= reached and LETTER_AND_DIGIT.search(m[0]) and detector.accepts(m[0]):
+        if m.start() >= reached and detector.accepts(m[0]):
             more.append(Span(m.start(), 3, m.end(), m.start()))
     return sorted(found + more)
 
 
-def learn_formats(docs: DataFrame, examples: int = EXAMPLES) -> Detector:
-    """A detector fitted on at most ``examples`` distinct credentials of each kind.
+def learn_formats(docs: DataFrame, examples: int = EXAMPLES, ordinary: int = ORDINARY) -> Detector:
+    """A detector fitted on at most ``examples`` distinct credentials of each kind, and at most
+    ``ordinary`` other tokens.
 
-    The sample is that with the smallest hashes over all documents, so it does
+    Each sample is that with the smallest checksums over all documents, so it does
     not depend on the order or partitions of the rows.  Longer examples than
     ``EXAMPLE_CHARS`` are left out.
     """
+    def order(value: str) -> tuple[int, str]:
+        return crc32(value.encode()), value
+
     def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        others: list[str] = []
         for batch in batches:
-            rows = {(span.kind, text[span.value:span.end]) for text in batch["text"].dropna()
-                    for span in named_spans(text) if span.end - span.value <= EXAMPLE_CHARS}
+            rows, seen = set(), set()
+            for text in batch["text"].dropna():
+                found = named_spans(text)
+                rows.update((span.kind, text[span.value:span.end]) for span in found
+                            if span.end - span.value <= EXAMPLE_CHARS)
+                if not found:
+                    seen.update(TOKEN.findall(text))
+            others = nsmallest(ordinary, {*others, *(x for x in seen if len(x) <= EXAMPLE_CHARS)}, order)
             yield pd.DataFrame(sorted(rows), columns=["kind", "value"])
+        yield pd.DataFrame([(len(KINDS), other) for other in others], columns=["kind", "value"])
 
     ensure_checkpoint_dir(docs.sparkSession)
     found = (docs.select("text").mapInPandas(values, "kind int, value string")
              .distinct().checkpoint())
-    return Detector({KINDS[kind]: [row.value for row in (
-        found.filter(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value")
-        .limit(examples).collect())] for kind in range(3)})
+
+    def sample(kind: int, most: int) -> list[str]:
+        own = found.filter(F.col("kind") == kind)
+        return [row.value for row in own.orderBy(
+            F.crc32(F.col("value").cast("binary")), "value").limit(most).collect()]
+
+    return Detector({KINDS[kind]: sample(kind, examples) for kind in range(3)},
+                    sample(len(KINDS), ordinary))
 
 
 def scan(docs: DataFrame, detector: Detector | None = None) -> DataFrame:

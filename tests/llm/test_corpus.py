@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from base64 import b32encode
 from collections import Counter, defaultdict
 
@@ -229,6 +230,42 @@ def test_learned_formats_find_unseen_credentials():
     assert sum(map(detector.accepts, others)) < 5
 
 
+def test_harmless_tokens_are_no_credentials(spark):
+    """Credentials labelled in configuration files, among labels of source code; all made up."""
+    chance = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    words = "config value user name image header path list count index secret node item page".split()
+
+    def key() -> str:
+        return "".join(chance.choices(letters, k=36))
+
+    def plain() -> str:
+        kind = chance.randrange(4)
+        if kind == 0:
+            return "_".join(chance.choices(words, k=3))
+        if kind == 1:
+            return f"20{chance.randint(10, 30)}-{chance.randint(10, 12)}-{chance.randint(10, 28)}"
+        if kind == 2:
+            return "/".join(chance.choices(words, k=4))
+        own = "".join(chance.choices("0123456789abcdef", k=32))
+        return "-".join((own[:8], own[8:12], own[12:16], own[16:20], own[20:]))
+
+    rows = [(i, f"token = {key()} end") for i in range(500)]
+    rows += [(i, f"token = {'_'.join(chance.choices(words, k=2))}") for i in range(20)]
+    rows += [(i, " ".join(plain() for _ in range(30))) for i in range(500)]
+    detector = secrets.learn_formats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sum(detector.accepts(key()) for _ in range(500)) > 450
+    assert sum(detector.accepts(plain()) for _ in range(2000)) < 10
+
+
+def test_long_runs_are_scanned_in_proportion_to_their_length():
+    detector = Detector({"hex": [TOKEN[i:] + TOKEN[:i] for i in range(2)] * 20}, ["word"])
+    began = time.process_time()
+    for run in ("a", "acgt", "k3", "token=", "9f"):
+        secrets.all_spans(run * 250_000, detector)
+    assert time.process_time() - began < 20  # quadratic steps would take hours
+
+
 def test_encoder_equals_the_library(texts):
     chance = random.Random(8)
     parts = [*"ab C'sd\n\t .,!1²é́ΣςİI‍😀中\x00\x1bßÀ×", "'ll", "  ", "<|endoftext|>", "\xa0", "É,"]
