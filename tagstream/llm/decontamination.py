@@ -3,7 +3,8 @@
 Benchmark items are cut into windows of consecutive normalised words, and a
 hash set of the windows is broadcast.  Every window of every document is
 looked up in it while the text is scanned, and hits are verified word by word.
-All of it is built-in Spark: documents are never shuffled whole to find hits.
+Windows that are too many to broadcast are met by hashes of the documents'
+windows instead.  All of it is built-in Spark.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z
 as a-z.  An item shorter than a window is one window; an item or document
@@ -37,8 +38,8 @@ def _hash(words: Column, at: Column | int, size: int) -> Column:
                                      for k in range(size)))
 
 
-def _joined(words: Column, at: Column, size: int) -> Column:
-    return F.array_join(F.slice(words, at + 1, F.lit(size)), " ")
+def _joined(words: Column, at: Column, size: Column) -> Column:
+    return F.array_join(F.slice(words, at + 1, size), " ")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -61,25 +62,33 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFr
     """
     ensure_checkpoint_dir(docs.sparkSession)
     windows = benchmark_windows(benchmark, window).checkpoint()
-    sizes = [row["size"] for row in windows.select("size").distinct().collect()]  # 1 to window
+    sizes = sorted(row["size"] for row in windows.select("size").distinct().collect())  # 1 to window
     held = windows.agg(F.sum(F.octet_length("passage") + 8 * F.size("items") + 64)).first()[0] or 0
     scanned = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                           normal_words(F.col("text")).alias("words"))
-    hits = None
-    for size in sizes or [window]:
-        split = F.split("passage", " ")
-        known = windows.filter(F.col("size") == size).select(
-            _hash(split, 0, size).alias("hash"), "passage", "items")
-        if held <= BROADCAST_BYTES:
-            known = F.broadcast(known)
-        own = (scanned.select("doc_id", "text_key", "words", F.posexplode_outer("words").alias("at", "_"))
-               .filter(F.col("at") <= F.size("words") - size)
-               .withColumn("hash", _hash(F.col("words"), F.col("at"), size)))
-        found = own.join(known, (own["hash"] == known["hash"])
-                         & (_joined(F.col("words"), F.col("at"), size) == F.col("passage")))
-        found = found.select("doc_id", "text_key", "at", F.lit(size).alias("size"), "items")
-        hits = found if hits is None else hits.union(found)
-    return hits
+    places = scanned.select("doc_id", "text_key", "words", F.posexplode_outer("words").alias("at", "_"))
+    hashes = F.explode(F.array(*(F.struct(F.lit(size).alias("size"), _hash(
+        F.col("words"), F.col("at"), size).alias("hash")) for size in sizes or [window])))
+    own = (places.select("doc_id", "text_key", "words", "at", hashes.alias("own"))
+           .select("doc_id", "text_key", "words", "at", "own.size", "own.hash")
+           .filter(F.col("at") <= F.size("words") - F.col("size")))
+    split = F.split("passage", " ")
+    known = windows.select(F.coalesce(*(F.when(F.col("size") == size, _hash(split, 0, size))
+                                        for size in sizes or [window])).alias("known"),
+                           "passage", "items")
+    same = _joined(F.col("words"), F.col("at"), F.col("size")) == F.col("passage")
+    if held <= BROADCAST_BYTES:
+        found = own.join(F.broadcast(known), (F.col("hash") == F.col("known")) & same)
+    else:
+        # Only hashes and places are dealt out to the windows; what they find is compared with the
+        # words of its text afterwards.
+        alike = own.drop("words").join(known, F.col("hash") == F.col("known")).select(
+            F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "at", "size",
+            "passage", "items")
+        texts = scanned.dropDuplicates(["doc_id", "text_key"])
+        found = alike.join(texts, F.col("own_id").eqNullSafe(F.col("doc_id"))
+                           & (F.col("own_key") == F.col("text_key"))).filter(same)
+    return found.select("doc_id", "text_key", "at", "size", "items")
 
 
 def mark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -173,7 +173,9 @@ def test_crowded_chains_lose_no_link(spark, max_bits):
         assert connected(found) == connected(near)
 
 
-def test_leaks_match_brute_force(spark, docs, texts, none, loose):
+@pytest.mark.parametrize("broadcast", [decontamination.BROADCAST_BYTES, -1])
+def test_leaks_match_brute_force(spark, docs, texts, none, loose, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast)
     items = [(1, "One, two three FOUR five six seven eight nine ten eleven"), (2, "two words"),
              (2, "of Étude and"), (3, None), (4, "..."), (None, "data set model")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
