@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -34,15 +35,21 @@ ASIDE_NAMES = frozenset(
     "navigation newsletter notice notices notification overlay pager pagination popup promo "
     "promoted promotion recommended related replies reply respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe subscription toolbar widget widgets "
-    "alert consent discussion reviews feedback topbar".split())
+    "alert consent reviews feedback topbar".split())
+# The same for page headers outside an article; "post-header" and the like hold its headline.
+HEADER_NAMES = frozenset(["header"])
+HEADER_WORDS = frozenset("site main top global".split())
 COMMENT_NAMES = frozenset("comment comments reply".split())
 # Words that may stand in such a name and leave its meaning.
 PLACE_WORDS = frozenset(
     "site main primary secondary top bottom area section list box block bar container wrapper wrap "
-    "inner slot unit links buttons icons posts articles stories".split())
+    "inner slot unit links buttons icons posts articles stories left right user post page".split())
 NAME_PART = re.compile(r"[a-z]{2,}")
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
+#: Elements nested deeper have the path of the one at this depth, so paths stay short.
+DEEPEST = 64
+
 # A start tag ends an open element of these, up to the nearest of the others.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -65,11 +72,11 @@ class _Element(NamedTuple):
     article: bool
 
 
-def _names_one(value: str, parts: frozenset[str]) -> bool:
+def _names_one(value: str, parts: frozenset[str], more: frozenset[str] = PLACE_WORDS) -> bool:
     """Whether one of the names in an attribute's value is, as a whole, that of such a part."""
     for name in value.split():
         words = set(NAME_PART.findall(CAMEL.sub(" ", name).lower()))
-        if not words.isdisjoint(parts) and words <= parts | PLACE_WORDS:
+        if not words.isdisjoint(parts) and words <= parts | more:
             return True
     return False
 
@@ -85,7 +92,8 @@ def _beside(name: str, attributes: str, top: _Element) -> tuple[bool, str]:
             first = value.split(" ")[0]
         if kind == "role" or (kind in ("class", "id")
                               and name not in ("html", "body", "article", "main")):
-            beside |= _names_one(value, ASIDE_NAMES)
+            beside |= _names_one(value, ASIDE_NAMES) or (
+                not top.article and _names_one(value, HEADER_NAMES, HEADER_WORDS))
         elif kind in ("class", "id") and name == "article":
             beside |= _names_one(value, COMMENT_NAMES)
         elif name not in ("html", "body"):
@@ -99,6 +107,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     stack = [_Element("", "", False, False)]
     buffer: list[str] = []
+    still_open = Counter()  # by name, so that an end tag without a start costs no search
 
     def flush() -> None:
         if buffer:
@@ -108,6 +117,7 @@ def blocks(page: str) -> list[Block]:
 
     def close(down_to: int) -> None:
         flush()
+        still_open.subtract(item.name for item in stack[down_to:])
         del stack[down_to:]
 
     at = 0
@@ -122,9 +132,9 @@ def blocks(page: str) -> list[Block]:
             continue
         name = tag[2].lower()
         if tag[1]:
-            if name in ("br", "p") and not any(item.name == name for item in stack):
+            if name in ("br", "p") and not still_open[name]:
                 flush()
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if still_open[name] else ():
                 if stack[depth].name == name:
                     close(depth)
                     break
@@ -154,7 +164,7 @@ def blocks(page: str) -> list[Block]:
                     break
             if name in ENDS:
                 same, bounds = ENDS[name]
-                for depth in range(len(stack) - 1, 0, -1):
+                for depth in range(len(stack) - 1, 0, -1) if any(map(still_open.get, same)) else ():
                     if stack[depth].name in same:
                         close(depth)
                         break
@@ -163,7 +173,9 @@ def blocks(page: str) -> list[Block]:
         elif beside:
             flush()
         top = stack[-1]
-        path = f"{top.path}/{name}.{label}" if label else f"{top.path}/{name}"
+        step = f"/{name}.{label}" if label else f"/{name}"
+        path = top.path + step if len(stack) <= DEEPEST else top.path
+        still_open[name] += 1
         stack.append(_Element(name, path, top.hidden or beside,
                               top.article or name in ("article", "main")))
     flush()

@@ -381,7 +381,8 @@ def test_blocks_leave_out_what_is_beside_the_text():
 @pytest.mark.parametrize("tag", [
     'div class="elementor-widget"', 'div class="content has-sidebar"', 'div id=hasSidebar',
     'article class="post comments-open"', 'div style="overflow:hidden"', 'div aria-hidden="false"',
-    'div data-id="comments"', 'div title="hidden menu"', 'form id="aspnetForm"'])
+    'div data-id="comments"', 'div title="hidden menu"', 'form id="aspnetForm"', "section id=discussion",
+    'div class="post-header"'])
 def test_blocks_keep_text_whose_element_only_mentions_another_part(tag):
     page = f"<body><{tag}><p>Text</p></{tag.split()[0]}></body>"
     assert [block.text for block in blocks(page)] == ["Text"]
@@ -389,12 +390,24 @@ def test_blocks_keep_text_whose_element_only_mentions_another_part(tag):
 
 @pytest.mark.parametrize("tag", [
     'div class="wide sidebar"', "div id=comments-area", 'div class="adSlot-12"', "div hidden",
-    'div aria-hidden="true"', 'div role="navigation"', 'article class="comment"'])
+    'div aria-hidden="true"', 'div role="navigation"', 'article class="comment"', "div class=header",
+    'div id="site-header"', 'div class="right-sidebar"', 'div class="sidebar-left"',
+    'div class="user-comments"', 'div class="post-footer"'])
 def test_blocks_leave_out_elements_by_their_whole_name(tag):
     page = f"<body><p>Text</p><{tag}><p>Other</p></{tag.split()[0]}></body>"
     assert [block.text for block in blocks(page)] == ["Text"]
 
 
+def test_deeply_nested_pages_take_time_in_proportion():
+    began = time.process_time()
+    for page in ("<div>x" * 100_000, "<div>" * 50_000 + "y</p></b><li>" * 50_000,
+                 "<ul><li>" * 50_000 + "z" + "</li></ul>" * 50_000):
+        found = blocks(page)
+        maintext.layouts(found)
+        assert "".join(block.text for block in found) in ("x" * 100_000, "y" * 50_000, "z")
+    assert time.process_time() - began < 60  # quadratic steps would take hours
+
+
 def test_style_tree_cuts_what_a_site_repeats(spark):
     rows = [(i, f"http://s.example/{i}",
              f"<div class=x1>Same words</div><div class=x2><p>Own {i}<p>Text {i * i}</div>")
