@@ -19,7 +19,7 @@ from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +34,9 @@ from tagstream.session import ensure_checkpoint_dir, new_work_dir
 
 #: Links of the documents of one block, at most, unless a single document has more.
 BLOCK_LINKS = 1 << 20
-#: White space and what follows it, where both tokenizers begin a token.
-PART = re.compile(r"[ \t-\r]+[^ \t-\r]*|[^ \t-\r]+")
-CROSSING = re.compile(rb"[^ \t-\r]([ \t-\r])")
+#: Both tokenizers begin a token at white space, and at a full stop or comma after letters.
+PART = re.compile(r"[ \t-\r]*[0-9A-Za-z]+(?=[.,])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+CROSSING = re.compile(rb"[^ \t-\r]([ \t-\r])|[0-9A-Za-z]([.,])|(\n).")
 SPACE = "▁"  # how pieces write a blank
 CHARACTER_BYTES = {chr(BYTE_CHARACTERS.get(byte, byte)): byte for byte in range(256)}
 
@@ -45,8 +45,7 @@ COLUMNS = ["doc_id", "block", "n_a", "n_b", "n_groups", "groups_sha256", "links"
 
 def align(a_sizes: Sequence[int], b_sizes: Sequence[int]) -> list[tuple[int, int]]:
     """Where groups end: after how many tokens of each list.  Sizes are bytes, at least one."""
-    a_ends = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
+    a_ends, b_ends = (dict(zip(accumulate(sizes), count(1))) for sizes in (a_sizes, b_sizes))
     return [(a_ends[end], b_ends[end]) for end in sorted(a_ends.keys() & b_ends.keys())]
 
 
@@ -96,7 +95,8 @@ class Aligner:
             character in CHARACTER_BYTES for character in name) else b"" for name in names]
         self.blank = self.second.piece_to_id(SPACE)
         self.b_pieces = [self._piece(i) for i in range(len(self.second))]
-        self.crossing = {chr(found[0]) for piece in self.b_pieces for found in CROSSING.findall(piece)}
+        self.crossing = {b"".join(found).decode() for piece in self.b_pieces
+                         for found in CROSSING.findall(piece)}
         self.max_parts = max_parts
         self.known: dict[str, Part | None] = {}
 
@@ -106,11 +106,17 @@ class Aligner:
                 else name.replace(SPACE, " ").encode())
 
     def _ids(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Both ids of each part; a blank is always set before a piece, and stands for its own."""
+        """Both ids of each part.
+
+        The second library sets a blank before a text, which stands for the part's
+        own.  Before a part without one goes a line feed, so that the blank does not
+        merge with it; the ids of both are left out.
+        """
         first = self.first.encode_batch_fast(parts, add_special_tokens=False)
-        second = self.second.encode([part.removeprefix(" ") for part in parts], num_threads=1)
+        second = self.second.encode([part[1:] if part[0] == " " else "\n" + part for part in parts],
+                                    num_threads=1)
         for part, a, b in zip(parts, first, second):
-            yield a.ids, (b or [self.blank]) if part[0] == " " else b[1:]
+            yield a.ids, (b or [self.blank]) if part[0] == " " else b[2:]
 
     def _align(self, part: str, a: list[int], b: list[int]) -> Part | None:
         """A part's alignment; null if a tokenizer changes its bytes."""
