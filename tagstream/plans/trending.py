@@ -120,9 +120,9 @@ def trending_hashtags_append(spark: SparkSession, base_dir: str,
 
     The watermark before a message is the greatest earlier event time minus
     the delay; a message at or before it is dropped whole.  Only windows
-    closed by the final watermark are emitted.  The streaming job
-    (:func:`tagstream.streaming.jobs.start_trending_append`) uses Spark's
-    watermark instead, which drops a late row only from windows already
+    closed by the final watermark are emitted.  The stream of
+    :mod:`tagstream.streaming.lateness` gives the same.  The lighter
+    :func:`tagstream.streaming.jobs.start_trending_append` uses Spark's watermark, which drops a late row only from windows already
     closed, judged one batch behind; the two agree whenever a late
     message's windows were closed a batch earlier.
     """

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tagstream.plans.trending import trending_from_topic
+from tagstream.plans.trending import TRENDING_HASHTAGS_APPEND_SQL, trending_from_topic
 from tagstream.sources.tables import read_table
-from tagstream.streaming import enrichrun, replay
+from tagstream.streaming import enrichrun, lateness, replay
+from tagstream.streaming.runs import run_to_end
+from tagstream.streaming.sources import topic_stream
 from tests.compare import assert_same, spark_rows
 
 
@@ -90,3 +92,18 @@ def test_changes_are_kept_once_over_a_restart(spark, some_days, tmp_path, monkey
     once = changes.groupBy("arrival_day", "window_start", "hashtag").count().filter("count > 1")
     assert once.isEmpty()
     assert spark_rows(replay.compact_changes(changes)) == spark_rows(trending_from_topic(topic))
+
+
+def test_lateness_is_exact_over_batches_and_restarts(spark, odd_dir, tmp_path):
+    topic = read_table(spark, odd_dir, "enriched_topic").orderBy("timestamp", "partition", "offset")
+    cuts = [row[0] for row in topic.select("timestamp").collect()][::2000]
+    for i, cut in enumerate(cuts):
+        part = topic.filter(F.col("timestamp") >= cut)
+        if i + 1 < len(cuts):
+            part = part.filter(F.col("timestamp") < cuts[i + 1])
+        part.write.mode("append").parquet(f"{tmp_path}/landing")
+        run_to_end(lateness.start_trending_exact(
+            topic_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/result", f"{tmp_path}/checkpoint"))
+    found = lateness.read_closed_windows(spark, f"{tmp_path}/result")
+    assert len(cuts) == 3 and found.count() > 0
+    assert_same(found, odd_dir, TRENDING_HASHTAGS_APPEND_SQL)
