@@ -32,6 +32,7 @@ BUCKETS = 1 << 13
 CHARS_AT_ONCE = 1 << 20
 #: At most so many labelled texts of a language are learned from, and its clusters.
 EXAMPLES, CLUSTERS = 1000, 4
+PARTS = 64
 #: The share of labelled texts that lie beyond their centroid's bound.
 FAR_SHARE = 0.005
 NONE = "und"
@@ -142,10 +143,13 @@ def learn(labelled: DataFrame, examples: int = EXAMPLES, clusters: int = CLUSTER
     ensure_checkpoint_dir(labelled.sparkSession)
     key = F.xxhash64("text")
     usable = labelled.select("lang", "text").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # The keys of the chosen texts are few, so texts are not shuffled to find them.
-    keys = usable.select("lang", key.alias("key")).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = keys.withColumn("rank", rank).filter(F.col("rank") <= examples).drop("rank")
+    # The keys of the chosen texts are few, so texts are not shuffled to find them.  A language with
+    # very many texts is cut down in parts first.
+    chosen = usable.select("lang", key.alias("key"), F.pmod(key, F.lit(PARTS)).alias("part")).distinct()
+    for group in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+        chosen = chosen.withColumn("rank", rank).filter(F.col("rank") <= examples).drop("rank")
+    chosen = chosen.drop("part")
     texts = (usable.withColumn("key", key).join(chosen, ["lang", "key"])
              .groupBy("lang", "key").agg(F.first("text").alias("text")))
     vectors = texts.select("lang", "text").mapInPandas(
