@@ -8,7 +8,11 @@ are rendered as chat-formatted text.
 
 Turns are compared by role and text.  A null text equals an empty one, and a
 null role is ``user``.  Turns that repeat a number, with their contents, count
-once; different turns of one number follow each other by role and text.
+once; different turns of one number follow each other by role and text.  Turns
+without a ``conv_id`` belong to no conversation and are left out.
+
+A text may hold the marks that begin and end a turn.  They get blanks inside, so
+that no text can pose as a turn of another role.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from tagstream.session import ensure_checkpoint_dir
 
 #: Turns in one rendered part; longer conversations have several, in order.
 PART_TURNS = 500
+MARK = r"<\|(im_start|im_end)\|>"
 
 
 def rolling(turns: DataFrame) -> DataFrame:
@@ -54,7 +59,8 @@ def maximal(turns: DataFrame) -> DataFrame:
 
 def render(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Chat-formatted text: ``conv_id, part, n_turns, text``, parts numbered from 0."""
-    turn = F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), "text", F.lit("<|im_end|>\n"))
+    role, text = (F.regexp_replace(name, MARK, "<| $1 |>") for name in ("role", "text"))
+    turn = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
     pieces = F.sort_array(F.collect_list(F.struct("n", turn.alias("turn"))))
     return (turns.withColumn("part", F.expr(f"cast((n - 1) div {part_turns} as int)"))
             .groupBy("conv_id", "part", "n_turns").agg(pieces.alias("pieces"))

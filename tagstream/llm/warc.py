@@ -188,10 +188,11 @@ def page_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and return the merged index.
 
     The pages carry no time of capture.  They were numbered as they came, so
-    the id counts the seconds since the start of the crawl.
+    the id counts the seconds since the start of the crawl.  Ids too large for a
+    date start over from there, as hashed ids do.
     """
     pages = spark.read.parquet(f"{base_dir}/pages.parquet")
-    moment = F.date_format(F.timestamp_seconds("page_id"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    moment = F.date_format(F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 32))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     archives = write_archives(pages.withColumn("captured_at", F.coalesce(
         moment, F.lit("1970-01-01T00:00:00Z"))), new_work_dir(spark, "archives"))
 
