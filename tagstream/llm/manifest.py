@@ -34,7 +34,7 @@ STEP_BYTES = 33
 LEFT, RIGHT, ALONE = b"\1", b"\2", bytes(STEP_BYTES)
 #: A table of steps is broadcast if it has at most so many bytes; a larger one has so many
 #: different nodes that a join by them spreads well.
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 4 << 20
 
 NODES = "tree string, level int, place long, digest binary, steps binary"
 
