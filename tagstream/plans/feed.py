@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.functions.times import tehran_wall_clock
+from tagstream.functions.times import parse_event_time, tehran_wall_clock
+from tagstream.operators.prefix import greatest_before
 from tagstream.sources.feed import (
     FEED_ITEMS_SQL,
     item_reject_reason,
@@ -101,6 +102,55 @@ def feed_new_items_per_page(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("new_items", F.lit(0)).cast("long").alias("new_items")))
 
 
+def feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages that share no item with any earlier one, and the time between whose posts may be missing.
+
+    A poll returns only the newest posts.  If none of them was seen before, others
+    may have come and gone since the last page.  The gap reaches from the newest
+    event time of all earlier pages to the oldest of the page.
+    """
+    items = page_items(_pages(spark, base_dir)).filter(F.schema_of_variant("item").startswith("OBJECT"))
+    seen = items.select("fetched_at", "page_id", item_text(F.col("item"), "id").alias("id"),
+                        parse_event_time(item_text(F.col("item"), "sendTime")).alias("event_time")
+                        ).filter("id IS NOT NULL")
+    page = F.struct("fetched_at", "page_id")
+    new = (seen.groupBy("id").agg(F.min(page).alias("page")).groupBy("page.page_id")
+           .agg(F.count("*").alias("new")))
+    pages = (seen.groupBy("fetched_at", "page_id")
+             .agg(F.count_distinct("id").alias("ids"), F.min("event_time").alias("gap_end"),
+                  F.max("event_time").alias("newest"))
+             .withColumn("page", page).withColumn("day", F.to_date("fetched_at")))
+    order = ("fetched_at", "page_id")
+    known = greatest_before(greatest_before(pages, "page", "last_page", order, "day"),
+                            "newest", "gap_start", order, "day")
+    return (known.join(new, "page_id").filter("new = ids AND last_page IS NOT NULL")
+            .select("page_id", "fetched_at", F.col("last_page.page_id").alias("last_page_id"),
+                    "gap_start", "gap_end"))
+
+
+FEED_GAPS_SQL = FEED_ITEMS_SQL + r"""
+, seen AS (
+  SELECT fetched_at, page_id, json_extract_string(item, '$.id') AS id,
+         CASE WHEN regexp_full_match(json_extract_string(item, '$.sendTime'),
+                                     '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})')
+              THEN try_strptime(regexp_replace(json_extract_string(item, '$.sendTime'), 'Z$', '+00:00'),
+                                '%Y-%m-%dT%H:%M:%S%z') END AS event_time
+  FROM elems WHERE json_type(item) = 'OBJECT' AND json_extract_string(item, '$.id') IS NOT NULL
+), pages_with_items AS (
+  SELECT fetched_at, page_id, min(event_time) AS gap_end, max(event_time) AS newest
+  FROM seen GROUP BY ALL
+), placed AS (
+  SELECT *, lag(page_id) OVER w AS last_page_id,
+         max(newest) OVER (ORDER BY fetched_at, page_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap_start
+  FROM pages_with_items WINDOW w AS (ORDER BY fetched_at, page_id)
+)
+SELECT page_id, fetched_at, last_page_id, gap_start, gap_end FROM placed p
+WHERE last_page_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM seen own JOIN seen earlier ON own.id = earlier.id
+  WHERE own.page_id = p.page_id AND (earlier.fetched_at, earlier.page_id) < (p.fetched_at, p.page_id))
+"""
+
 FEED_STATUS_SUMMARY_SQL = """
 WITH p AS (
   SELECT CAST(timezone('UTC', fetched_at) + INTERVAL 210 MINUTE AS DATE) AS fetch_day, status,

@@ -73,6 +73,12 @@ def payload_field(value: Column, name: str) -> Column:
     return F.from_json(value, f"struct<`{RAW_DATA_KEY}`: struct<`{name}`: variant>>")[RAW_DATA_KEY][name]
 
 
+def payload_fields(value: Column, names: Sequence[str]) -> Column:
+    """Fields of the ``raw-data`` object in a message's text, as a struct of VARIANTs, in one parse."""
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    return F.from_json(value, f"struct<`{RAW_DATA_KEY}`: struct<{fields}>>")[RAW_DATA_KEY]
+
+
 # DuckDB statement prefix classifying raw-topic messages the same way, used
 # as an independent check: one row per message with its reason (null when good).
 RAW_MESSAGES_SQL = r"""
