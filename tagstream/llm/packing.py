@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences of one length.
 
-Documents are dealt into cells of bounded size, and each cell is packed by
+Documents are dealt by a hash into cells of bounded size, and each cell is packed by
 itself.  Shallow combinations of lengths that fill a sequence exactly are
 enumerated: some documents of one length and one of another.  How often to
 use each is a non-negative least squares problem against the cell's histogram
@@ -13,18 +13,19 @@ from __future__ import annotations
 
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.llm.scatter import scattered
 from tagstream.llm.tokenizing import text_encoder, vocabulary_file
 
 SEQUENCE = 4096
 END_ID = 2
 CELL_BYTES = 12 << 20
+CELL_ROWS = 100_000
 STEPS = 200
 
 
@@ -141,23 +142,22 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, end_id: int = E
     or empty text has the end id alone.  Repeated rows are packed each.
     """
     docs = docs.select("doc_id", "text")
-    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = held // cell_bytes + 1
+    rows, held = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    cells = max((held or 0) // cell_bytes, rows // CELL_ROWS) + 1
     end = end_id.to_bytes(4, "little")
     kind = docs.schema["doc_id"].dataType
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows go to the cells in turn, from a start that their id gives: copies spread too.
-        turn = count()
         for batch in batches:
             for start in range(0, len(batch), 256):
                 some = batch.iloc[start:start + 256]
                 ids = [own + end for own in text_encoder(vocabulary).encode(some["text"].tolist())]
-                yield pd.DataFrame({"cell": [(at + next(turn)) % cells for at in some["at"]],
+                yield pd.DataFrame({"cell": some["cell"].to_numpy(),
                                     "doc_id": some["doc_id"].to_numpy(), "ids": ids})
 
-    at = F.pmod(F.xxhash64("doc_id"), F.lit(cells)).alias("at")
-    dealt = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", at).mapInPandas(
+    cell = F.pmod("key", F.lit(cells)).alias("cell")
+    dealt = scattered(docs, "doc_id").select(
+        F.col("doc_id").cast("string").alias("doc_id"), "text", cell).mapInPandas(
         encoded, "cell long, doc_id string, ids binary")
     return dealt.groupBy("cell").applyInPandas(
         lambda cell: _pack_cell(cell, size),

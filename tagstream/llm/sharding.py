@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.columns import Carried
+from tagstream.llm.scatter import scattered
 from tagstream.session import ensure_checkpoint_dir
 
 BUCKET_BYTES = 16 << 20
@@ -27,16 +28,17 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 17,
     """Add ``shard`` and ``slot``, a gapless position in the shard from 0, to every row.
 
     Buckets are sized by the bytes of ``text`` and by ``BUCKET_ROWS``.  Rows
-    without text or id are dealt out like any other.  Columns must be of types
+    without text or id, and copies of a row, are dealt out like any other.  Columns must be of types
     that Spark can order.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     carried = Carried(docs)
-    key = F.xxhash64(F.lit(seed), carried["doc_id"], carried["text"])
+    names = carried.rows.columns
+    by = [names[docs.columns.index(name)] for name in ("doc_id", "text")]
     rows, held = carried.rows.agg(
         F.count("*"), F.coalesce(F.sum(F.octet_length(carried["text"])), F.lit(0))).first()
     buckets = max(held // bucket_bytes, rows // BUCKET_ROWS) + 1
-    keyed = carried.rows.withColumn("key", key).withColumn(
+    keyed = scattered(carried.rows, *by, seed=seed).withColumn(
         "bucket", F.pmod("key", F.lit(buckets)).cast("int"))
 
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -44,7 +46,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 17,
         F.col("bucket").alias("of"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
     ).checkpoint()  # one row per bucket
 
-    record = F.struct("key", *carried.rows.columns)
+    record = F.struct("key", *names)
     mixed = (keyed.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
              .agg(F.sort_array(F.collect_list(record)).alias("records"))
              .select("bucket", F.posexplode(F.shuffle("records", seed)).alias("at", "record")))

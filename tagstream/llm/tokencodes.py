@@ -8,6 +8,7 @@ lookups, without decoding a block, and frequent (small) ids take one byte.
 
 ``write_codes`` stores a corpus in ascending ``doc_id`` order as files of
 bounded size; ``read_documents`` gives each document's place in the whole.
+``read_tokens`` gives the tokens at any positions, and reads a few bytes for each.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
@@ -26,17 +28,39 @@ from tagstream.llm.files import create, open_file
 from tagstream.llm.tokenizing import text_encoder, vocabulary_file
 from tagstream.session import ensure_checkpoint_dir, new_work_dir
 
-MAGIC = b"TOKCODE1"
+MAGIC = b"TOKCODE2"
+#: Chunks of an id at most, and the types of a level's chunks, marks and ranks.
+LEVELS = 4
+KINDS = ("u1", "u1", "<u4")
 #: Marks between two entries of a rank directory.
 BLOCK = 512
 END_ID = 2
 FILE_TOKENS = 4 << 20
 
 
+class Stored:
+    """An array in a file, of which only the items asked for are read."""
+
+    def __init__(self, stream: BinaryIO, position: int, length: int, kind: str):
+        self.stream, self.position, self.length, self.kind = stream, position, length, np.dtype(kind)
+
+    def __len__(self) -> int:
+        return self.length
+
+    def __getitem__(self, at: int | slice) -> np.integer | np.ndarray:
+        start, stop, _ = (at if isinstance(at, slice) else slice(at, at + 1)).indices(self.length)
+        self.stream.seek(self.position + start * self.kind.itemsize)
+        items = np.frombuffer(self.stream.read((stop - start) * self.kind.itemsize), self.kind)
+        return items if isinstance(at, slice) else items[0]
+
+
 class Codes:
-    """Ids as levels of chunks, each level with its bitmap and rank directory."""
+    """Ids as levels of chunks, each level with its bitmap and rank directory.
+
+    The arrays are in memory or in a file.
+    """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+    def __init__(self, levels: list[tuple[np.ndarray | Stored, ...]]):
         self.levels = levels
 
     @classmethod
@@ -74,33 +98,52 @@ class Codes:
         """All ids."""
         values = np.zeros(0, "<u4")
         for chunks, marks, _ in reversed(self.levels):
-            goes_on = np.unpackbits(marks, bitorder="little", count=len(chunks)).astype(bool)
-            level = chunks.astype("<u4")
+            goes_on = np.unpackbits(marks[:], bitorder="little", count=len(chunks)).astype(bool)
+            level = chunks[:].astype("<u4")
             level[goes_on] |= values << 8
             values = level
         return values
 
 
-def dump(stream, doc_ids: list, sizes: list[int], ids: np.ndarray) -> None:
-    """Write documents to a file: magic, length of the header, header, then the arrays in order."""
+def dump(stream: BinaryIO, doc_ids: list, sizes: list[int], ids: np.ndarray) -> None:
+    """Write documents to a file.
+
+    It holds the magic, the lengths of the arrays of each level, the arrays, and the
+    ids and sizes of the documents as JSON.
+    """
     codes = Codes.of(ids)
-    header = json.dumps({"doc_ids": doc_ids, "sizes": sizes,
-                         "levels": [[len(part) for part in level] for level in codes.levels]})
-    stream.write(MAGIC + len(header).to_bytes(8, "little") + header.encode())
+    lengths = np.zeros((LEVELS, len(KINDS)), "<u8")
+    lengths[:len(codes.levels)] = [[len(part) for part in level] for level in codes.levels]
+    stream.write(MAGIC + lengths.tobytes())
     for level in codes.levels:
         for part in level:
             stream.write(part.tobytes())
+    stream.write(json.dumps({"doc_ids": doc_ids, "sizes": sizes}).encode())
 
 
-def load(stream) -> tuple[list, list[int], Codes]:
-    """Document ids, their numbers of tokens, and the codes of all their tokens."""
+def open_codes(stream: BinaryIO) -> tuple[Codes, int]:
+    """The codes of a file, to be read as they are asked for, and the position of its documents."""
     if stream.read(len(MAGIC)) != MAGIC:
         raise ValueError("not a file of token codes")
-    header = json.loads(stream.read(int.from_bytes(stream.read(8), "little")))
-    kinds = ("u1", "u1", "<u4")
-    levels = [tuple(np.frombuffer(stream.read(n * np.dtype(kind).itemsize), kind)
-                    for n, kind in zip(level, kinds)) for level in header["levels"]]
-    return header["doc_ids"], header["sizes"], Codes(levels)
+    size = 8 * LEVELS * len(KINDS)
+    lengths = np.frombuffer(stream.read(size), "<u8").reshape(LEVELS, -1).tolist()
+    position, levels = len(MAGIC) + size, []
+    for own in lengths:
+        level = []
+        for length, kind in zip(own, KINDS):
+            level.append(Stored(stream, position, length, kind))
+            position += length * np.dtype(kind).itemsize
+        if own[-1]:  # a level has one rank at least
+            levels.append(tuple(level))
+    return Codes(levels), position
+
+
+def load(stream: BinaryIO) -> tuple[list, list[int], Codes]:
+    """Document ids, their numbers of tokens, and the codes of all their tokens."""
+    codes, position = open_codes(stream)
+    stream.seek(position)
+    documents = json.loads(stream.read())
+    return documents["doc_ids"], documents["sizes"], codes
 
 
 def _write(batches: Iterator[pd.DataFrame], folder: str, vocabulary: str,
@@ -156,8 +199,8 @@ def read_documents(files: DataFrame, id_type: str = "long") -> DataFrame:
             for path, start in zip(batch["path"], batch["start"]):
                 with open_file(path) as stream:
                     doc_ids, sizes, codes = load(stream)
+                    ids = codes.decode()
                 ends = np.cumsum(sizes)
-                ids = codes.decode()
                 for some in range(0, len(sizes), 1000):
                     own = slice(some, some + 1000)
                     starts = ends[own] - sizes[own]
@@ -172,6 +215,28 @@ def read_documents(files: DataFrame, id_type: str = "long") -> DataFrame:
             "doc_id", F.col("doc_id").cast(id_type))
 
 
+def read_tokens(files: DataFrame, positions: DataFrame) -> DataFrame:
+    """``position, token`` for each row of ``positions``, counted from 0 over all files.
+
+    Positions outside the files have no row.  Each token takes a few small reads.
+    """
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, own in batch.groupby("path", sort=False):
+                with open_file(path) as stream:
+                    codes, _ = open_codes(stream)
+                    tokens = [codes[at] for at in (own["position"] - own["start"]).tolist()]
+                yield pd.DataFrame({"position": own["position"], "token": tokens})
+
+    # Files and positions meet in stretches of the whole, which a file reaches few of.
+    stretches = files.withColumn("stretch", F.explode(F.expr(
+        f"sequence(start div {FILE_TOKENS}, (start + n_tokens - 1) div {FILE_TOKENS})")))
+    asked = positions.select("position", F.expr(f"position div {FILE_TOKENS}").alias("stretch"))
+    found = asked.join(stretches, "stretch").filter("position >= start AND position < start + n_tokens")
+    return found.select("path", "start", "position").sortWithinPartitions("path", "position").mapInPandas(
+        read, "position long, token long")
+
+
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place, size and checksum of every document's token ids, read back from the written files."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")

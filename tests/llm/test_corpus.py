@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import os
 import random
 import re
@@ -34,6 +35,7 @@ from tagstream.llm import (
 from tagstream.llm.formats import Detector
 from tagstream.llm.html import blocks
 from tagstream.llm.losertree import merge
+from tagstream.llm.scatter import scattered
 from tagstream.llm.tokenizing import TextEncoder, vocabulary_file
 
 WORDS = "the of Étude and to in a ist des Ärger token 42 data, set. model\tnight\x0bday".split(" ")
@@ -305,6 +307,44 @@ def test_token_files_round_trip(docs, texts, none, loose, tmp_path):
         assert tokencodes.read_documents(files).count() == n
 
 
+def test_single_tokens_are_read_from_their_place(spark, docs, texts, tmp_path, monkeypatch):
+    files = tokencodes.write_codes(docs, f"file://{tmp_path}/codes", vocabulary_file("byte_bpe_50k.json"))
+    ids = np.concatenate([own for _, own in sorted(encoded("byte_bpe_50k.json", texts).items())])
+    asked = [*range(0, len(ids), 97), len(ids) - 1, 5, 5]
+    positions = spark.createDataFrame([(at,) for at in [*asked, len(ids), -1]], "position long")
+    monkeypatch.setattr(tokencodes, "FILE_TOKENS", 1000)  # so that files reach over several stretches
+    found = tokencodes.read_tokens(files, positions).collect()
+    assert sorted(map(tuple, found)) == sorted((at, int(ids[at])) for at in asked)
+
+
+def test_few_bytes_are_read_for_a_token():
+    class Counted(io.BytesIO):
+        taken = 0
+
+        def read(self, size=-1):
+            found = super().read(size)
+            self.taken += len(found)
+            return found
+
+    ids, stream = np.arange(200_000, dtype="<u4"), Counted()
+    tokencodes.dump(stream, [1], [len(ids)], ids)
+    stream.seek(0)
+    codes, _ = tokencodes.open_codes(stream)
+    assert [codes[at] for at in (0, 300, 70_000, 199_999)] == [0, 300, 70_000, 199_999]
+    assert stream.taken < 2000
+
+
+@pytest.mark.parametrize("by", [["a"], ["a", "b"]])
+def test_equal_rows_are_spread(spark, by):
+    rows = [(1, "same")] * 3000 + [(None, None)] * 40 + [(2, f"t{i}") for i in range(50)] + [(3, "x")] * 2
+    table = spark.createDataFrame(rows, "a int, b string").repartition(5)
+    found = scattered(table, *by).collect()
+    assert Counter((row.a, row.b) for row in found) == Counter(rows)
+    assert max(Counter(row.key for row in found).values()) <= 16
+    assert sorted(map(repr, found)) == sorted(map(repr, scattered(table.repartition(3), *by).collect()))
+    assert max(Counter(row.key % 10 for row in found).values()) < 450
+
+
 def test_packing_places_every_token_once(docs, texts, none, loose):
     ids = encoded("word_bpe_49k.json", texts)
     vocabulary = vocabulary_file("word_bpe_49k.json")
