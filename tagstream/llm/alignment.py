@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tagstream.llm.tokenizing import BYTE_CHARACTERS, OTHER_SPACE, vocabulary_file
+from tagstream.llm.tokenizing import BYTE_CHARACTERS, CHARS_AT_ONCE, OTHER_SPACE, vocabulary_file
 from tagstream.session import ensure_checkpoint_dir, new_work_dir
 
 #: Links of the documents of one block, at most, unless a single document has more.
@@ -123,35 +123,55 @@ class Aligner:
         a_bytes, b_bytes = [self.a_pieces[i] for i in a], [self.b_pieces[i] for i in b]
         if not b"".join(a_bytes) == b"".join(b_bytes) == part.encode():
             return None
+        width = len(self.b_pieces)
+        if len(a) == 1 == len(b):
+            return Part(1, 1, f"{a[0]}|{b[0]}", array("q", (a[0] * width + b[0],)).tobytes())
         a_sizes, b_sizes = list(map(len, a_bytes)), list(map(len, b_bytes))
-        groups, links, width = [], [], len(self.b_pieces)
+        groups, links = [], []
         i = j = 0
         for i_end, j_end in align(a_sizes, b_sizes):
-            if i_end - i == 1 == j_end - j:
-                groups.append(f"{a[i]}|{b[j]}")
-                links.append(a[i] * width + b[j])
+            own, other = a[i:i_end], b[j:j_end]
+            if len(own) == 1:  # it shares bytes with all others of the group
+                first = own[0] * width
+                links += [first + second for second in other]
+            elif len(other) == 1:
+                links += [first * width + other[0] for first in own]
             else:
-                groups.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
-                links += [a[i + x] * width + b[j + y]
-                          for x, y in expand(a_sizes[i:i_end], b_sizes[j:j_end])]
+                links += [own[x] * width + other[y] for x, y in expand(a_sizes[i:i_end], b_sizes[j:j_end])]
+            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
             i, j = i_end, j_end
         return Part(len(a), len(b), ";".join(groups), array("q", links).tobytes())
 
-    def parts(self, text: str) -> list[Part]:
-        """The aligned parts of a text; none if it is empty or a tokenizer changes its bytes."""
-        if not text:
-            return []
-        whole = " " + text
-        if OTHER_SPACE.search(text) or any(character in whole for character in self.crossing):
-            part = self._align(whole, *next(self._ids([whole])))
-            return [part] if part else []
+    def _learn(self, parts: set[str]) -> None:
         if len(self.known) > self.max_parts:
             self.known = {}
-        own = PART.findall(whole)
-        if new := list(set(own).difference(self.known)):
-            self.known.update((part, self._align(part, *ids)) for part, ids in zip(new, self._ids(new)))
-        found = [self.known[part] for part in own]
-        return [] if None in found else found
+        new = list(parts.difference(self.known))
+        self.known.update((part, self._align(part, *ids)) for part, ids in zip(new, self._ids(new)))
+
+    def _taken_whole(self, text: str) -> bool:
+        return bool(OTHER_SPACE.search(text)) or any(character in text for character in self.crossing)
+
+    def parts(self, texts: list[str | None]) -> Iterator[list[Part]]:
+        """The aligned parts of each text; none if it is empty or a tokenizer changes its bytes.
+
+        New parts of several texts are aligned together, as calls of the tokenizers are dear.
+        """
+        start = 0
+        while start < len(texts):
+            held, end = 0, start
+            while end < len(texts) and (end == start or held + len(texts[end] or "") <= CHARS_AT_ONCE):
+                held += len(texts[end] or "")
+                end += 1
+            cut = [None if not text or self._taken_whole(text) else PART.findall(" " + text)
+                   for text in texts[start:end]]
+            self._learn({part for own in cut if own for part in own})
+            for text, own in zip(texts[start:end], cut):
+                if own is None:
+                    found = [self._align(" " + text, *next(self._ids([" " + text])))] if text else []
+                else:
+                    found = [self.known[part] for part in own]
+                yield [] if None in found else found
+            start = end
 
 
 @cache
@@ -166,9 +186,8 @@ def linked(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> Data
         own, block, held = aligner(byte_vocabulary, piece_vocabulary), 0, 0
         for batch in batches:
             for start in range(0, len(batch), 256):
-                found = []
-                for row in batch.iloc[start:start + 256].itertuples(index=False):
-                    parts = own.parts(row.text or "")
+                some, found = batch.iloc[start:start + 256], []
+                for row, parts in zip(some.itertuples(index=False), own.parts(some["text"].tolist())):
                     groups = ";".join(part.groups for part in parts)
                     links = np.frombuffer(b"".join(part.links for part in parts), "i8")
                     if held + len(links) > BLOCK_LINKS:

@@ -158,7 +158,7 @@ def test_alignment_matches_byte_ranges(spark):
               ";\r", "<|endoftext|>", "straße", "\n  "]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 25))) for _ in range(3000)]
     for text in texts:
-        parts = own.parts(text)
+        parts = next(own.parts([text]))
         links = sorted(divmod(x, len(own.b_pieces)) for part in parts
                        for x in memoryview(part.links).cast("q"))
         assert (sum(part.n_a for part in parts), sum(part.n_b for part in parts),
