@@ -9,7 +9,8 @@ gaps, which tells a batch's day also after a restart.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,22 @@ from tagstream.streaming.runs import batches_to_folder, committed_batches
 DAY = "arrival_day"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams started inside keep their state in at most ``most`` partitions.
+
+    Every partition writes files of its own in every batch, however small, and
+    Spark merges small partitions in batch jobs only.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(usual), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def replay_days(topic: DataFrame, view: Callable[[DataFrame], DataFrame], mode: str,
                 work: str) -> DataFrame:
     """What ``view`` emits over the topic's stream after each arrival day: ``arrival_day`` and its rows.
@@ -42,8 +59,9 @@ def replay_days(topic: DataFrame, view: Callable[[DataFrame], DataFrame], mode:
     files.mkdirs(landing)
     stream = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(
         f"{work}/landing")
-    query = batches_to_folder(view(stream), f"{work}/batches", f"{work}/checkpoint", mode,
-                              available_now=False, more=lambda batch: {DAY: F.lit(days[batch])})
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = batches_to_folder(view(stream), f"{work}/batches", f"{work}/checkpoint", mode,
+                                  available_now=False, more=lambda batch: {DAY: F.lit(days[batch])})
     try:
         query.processAllAvailable()
         for day in days:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tagstream.plans.trending import TRENDING_HASHTAGS_APPEND_SQL, trending_from_topic
 from tagstream.sources.tables import read_table
+from tagstream.sources.topics import TOPIC_SCHEMA
 from tagstream.streaming import enrichrun, lateness, replay
 from tagstream.streaming.runs import run_to_end
 from tagstream.streaming.sources import topic_stream
@@ -94,6 +97,26 @@ def test_changes_are_kept_once_over_a_restart(spark, some_days, tmp_path, monkey
     assert spark_rows(replay.compact_changes(changes)) == spark_rows(trending_from_topic(topic))
 
 
+def test_replay_keeps_its_state_in_as_many_partitions_as_cores(spark, tmp_path):
+    # Made-up messages: three posts with one hashtag on each of two days.
+    value = b'{"id": "1", "sendTime": "2024-03-01T10:00:00Z", "hashtags": ["gold"]}'
+    topic = spark.createDataFrame(
+        [(b"1", value, "enriched", 0, i, datetime(2024, 3, 1 + i // 3, 12, tzinfo=UTC), 0) for i in range(6)],
+        TOPIC_SCHEMA)
+    setting = "spark.sql.shuffle.partitions"
+    usual, many = spark.conf.get(setting), str(4 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, many)
+    try:
+        shown = replay.replay_days(topic, trending_from_topic, "update", str(tmp_path))
+        assert spark.conf.get(setting) == many
+    finally:
+        spark.conf.set(setting, usual)
+    kept = [part for part in (tmp_path / "checkpoint/state/0").iterdir() if part.name.isdigit()]
+    assert 0 < len(kept) <= spark.sparkContext.defaultParallelism
+    counts = shown.groupBy("arrival_day").agg(F.max("count"), F.count("*")).orderBy("arrival_day").collect()
+    assert [tuple(row)[1:] for row in counts] == [(3, 2), (6, 2)]
+
+
 def test_lateness_is_exact_over_batches_and_restarts(spark, odd_dir, tmp_path):
     topic = read_table(spark, odd_dir, "enriched_topic").orderBy("timestamp", "partition", "offset")
     cuts = [row[0] for row in topic.select("timestamp").collect()][::2000]
