@@ -23,6 +23,8 @@ from tagstream.streaming.jobs import trending_stream
 from tagstream.streaming.runs import batches_to_folder, committed_batches
 
 DAY = "arrival_day"
+# A file is decoded by one task, so busy days are cut into several.
+MESSAGES_PER_FILE = 10_000
 
 
 @contextmanager
@@ -51,7 +53,8 @@ def replay_days(topic: DataFrame, view: Callable[[DataFrame], DataFrame], mode:
     spark = topic.sparkSession
     dated = topic.withColumn(DAY, F.to_date(tehran_wall_clock(F.col("timestamp"))))
     if not path_exists(spark, f"{work}/_staged/_SUCCESS"):
-        dated.write.partitionBy(DAY).parquet(f"{work}/_staged")
+        (dated.write.partitionBy(DAY).option("maxRecordsPerFile", MESSAGES_PER_FILE)
+         .parquet(f"{work}/_staged"))
     days = [row[DAY] for row in dated.select(DAY).distinct().orderBy(DAY).collect()]
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     landing = path(f"{work}/landing")
@@ -65,9 +68,12 @@ def replay_days(topic: DataFrame, view: Callable[[DataFrame], DataFrame], mode:
     try:
         query.processAllAvailable()
         for day in days:
-            if files.exists(path(landing, str(day))):
+            # Spark lists a folder with more than 32 folders by a job of its own, in every batch.
+            landed = path(landing, f"{day:%Y/%m}/{day}")
+            if files.exists(landed):
                 continue
-            if not files.rename(path(f"{work}/_staged/{DAY}={day}"), path(landing, str(day))):
+            files.mkdirs(landed.getParent())
+            if not files.rename(path(f"{work}/_staged/{DAY}={day}"), landed):
                 raise OSError(f"{day} could not be moved to {work}/landing")
             query.processAllAvailable()
     finally:

@@ -97,17 +97,21 @@ def test_changes_are_kept_once_over_a_restart(spark, some_days, tmp_path, monkey
     assert spark_rows(replay.compact_changes(changes)) == spark_rows(trending_from_topic(topic))
 
 
-def test_replay_keeps_its_state_in_as_many_partitions_as_cores(spark, tmp_path):
-    # Made-up messages: three posts with one hashtag on each of two days.
+@pytest.fixture
+def two_days(spark):
+    """Made-up messages: three posts with one hashtag on each of two days."""
     value = b'{"id": "1", "sendTime": "2024-03-01T10:00:00Z", "hashtags": ["gold"]}'
-    topic = spark.createDataFrame(
+    return spark.createDataFrame(
         [(b"1", value, "enriched", 0, i, datetime(2024, 3, 1 + i // 3, 12, tzinfo=UTC), 0) for i in range(6)],
-        TOPIC_SCHEMA)
+        TOPIC_SCHEMA).coalesce(1)
+
+
+def test_replay_keeps_its_state_in_as_many_partitions_as_cores(spark, two_days, tmp_path):
     setting = "spark.sql.shuffle.partitions"
     usual, many = spark.conf.get(setting), str(4 * spark.sparkContext.defaultParallelism)
     spark.conf.set(setting, many)
     try:
-        shown = replay.replay_days(topic, trending_from_topic, "update", str(tmp_path))
+        shown = replay.replay_days(two_days, trending_from_topic, "update", str(tmp_path))
         assert spark.conf.get(setting) == many
     finally:
         spark.conf.set(setting, usual)
@@ -117,6 +121,14 @@ def test_replay_keeps_its_state_in_as_many_partitions_as_cores(spark, tmp_path):
     assert [tuple(row)[1:] for row in counts] == [(3, 2), (6, 2)]
 
 
+def test_replay_lands_days_by_month_and_cuts_busy_ones(two_days, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "MESSAGES_PER_FILE", 2)
+    shown = replay.replay_days(two_days, trending_from_topic, "complete", str(tmp_path))
+    landed = sorted(str(file.parent.relative_to(tmp_path)) for file in tmp_path.glob("landing/**/*.parquet"))
+    assert landed == ["landing/2024/03/2024-03-01"] * 2 + ["landing/2024/03/2024-03-02"] * 2
+    assert sorted(row["count"] for row in shown.collect()) == [3, 3, 6, 6]
+
+
 def test_lateness_is_exact_over_batches_and_restarts(spark, odd_dir, tmp_path):
     topic = read_table(spark, odd_dir, "enriched_topic").orderBy("timestamp", "partition", "offset")
     cuts = [row[0] for row in topic.select("timestamp").collect()][::2000]
